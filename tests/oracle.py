@@ -23,36 +23,45 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, places):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, places)
+def _norm(v):
     if isinstance(v, decimal.Decimal):
-        return round(float(v), places)
+        return float(v)
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+def _sort_key(row):
+    # Floats are coarsened for ordering only; values are compared with a tolerance.
+    return tuple((x is None, str(type(x)), f"{x:.4g}" if isinstance(x, float) else str(x))
+                 for x in row)
+
+
+def _same(a, b, rel=1e-9):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
+    return a == b
 
 
-def rows_of_spark(df, places=6):
-    return sorted((tuple(_norm(v, places) for v in r) for r in df.collect()), key=_key)
+def rows_of_spark(df):
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_sort_key)
 
 
-def rows_of_sql(con, sql, places=6):
-    return sorted((tuple(_norm(v, places) for v in r) for r in con.execute(sql).fetchall()),
-                  key=_key)
+def rows_of_sql(con, sql):
+    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_sort_key)
 
 
-def assert_same(df, con, sql, places=6):
-    got = rows_of_spark(df, places)
-    want = rows_of_sql(con, sql, places)
+def assert_same(df, con, sql):
+    got = rows_of_spark(df)
+    want = rows_of_sql(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, f"row {i} differs:\n spark {a}\n  sql  {b}"
+        assert _same(a, b), f"row {i} differs:\n spark {a}\n  sql  {b}"

@@ -2,7 +2,8 @@
 
 import pytest
 
-from reviewlake.plans import ingest, ingest_sql, warehouse, warehouse_sql
+from reviewlake.plans import (ingest, ingest_sql, insights, insights_sql, quality, warehouse,
+                              warehouse_sql)
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -24,6 +25,27 @@ CASES = {
     "mart_rating_distribution": (warehouse.mart_rating_distribution,
                                  warehouse_sql.MART_RATING_DISTRIBUTION_SQL),
     "product_scorecard": (warehouse.product_scorecard, warehouse_sql.PRODUCT_SCORECARD_SQL),
+    "brand_performance": (insights.brand_performance, insights_sql.BRAND_PERFORMANCE_SQL),
+    "delivery_vs_sentiment": (insights.delivery_vs_sentiment, insights_sql.DELIVERY_VS_SENTIMENT_SQL),
+    "flash_sale_effect": (insights.flash_sale_effect, insights_sql.FLASH_SALE_EFFECT_SQL),
+    "counterfeit_alerts": (insights.counterfeit_alerts, insights_sql.COUNTERFEIT_ALERTS_SQL),
+    "top_formulas": (insights.top_formulas, insights_sql.TOP_FORMULAS_SQL),
+    "platform_sentiment_trend": (insights.platform_sentiment_trend,
+                                 insights_sql.PLATFORM_SENTIMENT_TREND_SQL),
+    "monthly_trends": (insights.monthly_trends, insights_sql.MONTHLY_TRENDS_SQL),
+    "data_health_metrics": (insights.data_health_metrics, insights_sql.DATA_HEALTH_METRICS_SQL),
+    "lake_file_inventory": (insights.lake_file_inventory, insights_sql.LAKE_FILE_INVENTORY_SQL),
+    "product_rename_history": (insights.product_rename_history,
+                               insights_sql.PRODUCT_RENAME_HISTORY_SQL),
+    "shared_product_names": (insights.shared_product_names, insights_sql.SHARED_PRODUCT_NAMES_SQL),
+    "label_agreement": (insights.label_agreement, insights_sql.LABEL_AGREEMENT_SQL),
+    "sentiment_score": (insights.sentiment_score, insights_sql.SENTIMENT_SCORE_SQL),
+    "label_sentiment_lexicon": (insights.label_sentiment_lexicon,
+                                insights_sql.LABEL_SENTIMENT_LEXICON_SQL),
+    "check_not_null": (quality.check_not_null, insights_sql.CHECK_NOT_NULL_SQL),
+    "check_accepted_values": (quality.check_accepted_values, insights_sql.CHECK_ACCEPTED_VALUES_SQL),
+    "check_unique": (quality.check_unique, insights_sql.CHECK_UNIQUE_SQL),
+    "check_relationships": (quality.check_relationships, insights_sql.CHECK_RELATIONSHIPS_SQL),
 }
 
 
