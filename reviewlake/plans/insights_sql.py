@@ -168,3 +168,34 @@ SELECT platform, item_id, reviewer_name, review_time, {LEXICON_CASE} AS sentimen
        CASE {LEXICON_CASE} WHEN 'positive' THEN 1.0 WHEN 'negative' THEN -1.0 ELSE 0.0 END
          AS sentiment_score
 FROM gated"""
+
+BUILD_WAREHOUSE_SQL = "WITH" + FACT_CTE + """,
+mart AS (SELECT review_date AS report_date, platform, dim_product_name FROM joined GROUP BY ALL),
+report AS (
+  SELECT 'stg_reviews' AS model, 'platform' AS column_name, 'not_null' AS test,
+         count(*) FILTER (WHERE platform IS NULL) AS failures FROM stg
+  UNION ALL SELECT 'stg_reviews', 'rating', 'not_null', count(*) FILTER (WHERE rating IS NULL) FROM stg
+  UNION ALL SELECT 'stg_reviews', 'comment', 'not_null', count(*) FILTER (WHERE comment IS NULL) FROM stg
+  UNION ALL SELECT 'stg_reviews', 'platform', 'accepted_values',
+    count(*) FILTER (WHERE platform NOT IN ('shopee', 'lazada')) FROM stg
+  UNION ALL SELECT 'stg_reviews', 'rating', 'accepted_values',
+    count(*) FILTER (WHERE rating NOT IN (1, 2, 3, 4, 5)) FROM stg
+  UNION ALL SELECT 'stg_reviews', 'sentiment_label', 'accepted_values',
+    count(*) FILTER (WHERE sentiment_label NOT IN ('positive', 'negative', 'neutral')) FROM stg
+  UNION ALL SELECT 'dim_product', 'product_key', 'not_null', count(*) FILTER (WHERE product_key IS NULL) FROM dim
+  UNION ALL SELECT 'dim_product', 'product_key', 'unique', count(*) FROM (
+    SELECT product_key FROM dim WHERE product_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'dim_product', 'item_id', 'not_null', count(*) FILTER (WHERE item_id IS NULL) FROM dim
+  UNION ALL SELECT 'dim_product', 'platform', 'not_null', count(*) FILTER (WHERE platform IS NULL) FROM dim
+  UNION ALL SELECT 'fact_reviews', 'review_key', 'not_null', count(*) FILTER (WHERE review_key IS NULL) FROM fact
+  UNION ALL SELECT 'fact_reviews', 'review_key', 'unique', count(*) FROM (
+    SELECT review_key FROM fact WHERE review_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'fact_reviews', 'product_key', 'not_null', count(*) FILTER (WHERE product_key IS NULL) FROM fact
+  UNION ALL SELECT 'fact_reviews', 'product_key', 'relationships', count(*) FROM fact
+    WHERE product_key IS NOT NULL AND product_key NOT IN (SELECT product_key FROM dim)
+  UNION ALL SELECT 'mart_daily_sentiment', 'report_date', 'not_null',
+    count(*) FILTER (WHERE report_date IS NULL) FROM mart
+  UNION ALL SELECT 'mart_daily_sentiment', 'platform', 'not_null',
+    count(*) FILTER (WHERE platform IS NULL) FROM mart
+)
+SELECT *, failures = 0 AS passed FROM report"""

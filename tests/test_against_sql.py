@@ -2,8 +2,8 @@
 
 import pytest
 
-from reviewlake.plans import (ingest, ingest_sql, insights, insights_sql, quality, warehouse,
-                              warehouse_sql)
+from reviewlake.plans import (crawl, ingest, ingest_sql, insights, insights_sql, labelling, loads,
+                              loads_sql, quality, streams, warehouse, warehouse_sql)
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -46,6 +46,18 @@ CASES = {
     "check_accepted_values": (quality.check_accepted_values, insights_sql.CHECK_ACCEPTED_VALUES_SQL),
     "check_unique": (quality.check_unique, insights_sql.CHECK_UNIQUE_SQL),
     "check_relationships": (quality.check_relationships, insights_sql.CHECK_RELATIONSHIPS_SQL),
+    "build_warehouse": (quality.build_warehouse, insights_sql.BUILD_WAREHOUSE_SQL),
+    "load_reviews_full": (loads.load_reviews_full, loads_sql.LOAD_REVIEWS_FULL_SQL),
+    "load_reviews_incremental": (loads.load_reviews_incremental,
+                                 loads_sql.LOAD_REVIEWS_INCREMENTAL_SQL),
+    "ingest_on_arrival": (streams.ingest_on_arrival, loads_sql.INGEST_ON_ARRIVAL_SQL),
+    "archive_old_reviews": (loads.archive_old_reviews, loads_sql.ARCHIVE_OLD_REVIEWS_SQL),
+    "recrawl_due_products": (crawl.recrawl_due_products, loads_sql.RECRAWL_DUE_PRODUCTS_SQL),
+    "build_label_batches": (labelling.build_label_batches, loads_sql.BUILD_LABEL_BATCHES_SQL),
+    "stream_run_counts": (streams.stream_run_counts, ingest_sql.RUN_COUNTS_SQL),
+    "stream_daily_sentiment": (streams.stream_daily_sentiment, warehouse_sql.MART_DAILY_SENTIMENT_SQL),
+    "stream_counterfeit_alerts": (streams.stream_counterfeit_alerts,
+                                  insights_sql.COUNTERFEIT_ALERTS_SQL),
 }
 
 
