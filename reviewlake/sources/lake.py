@@ -78,47 +78,55 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None =
 def write_raw_landing(df: DataFrame, path: str) -> None:
     """Append typed raw rows under ``path``, one folder per ingest_date.
 
-    Rows already landed (exact repeats of a replayed batch) are skipped.  An
-    empty frame writes nothing.
+    Rows already landed (exact repeats of a replayed batch) are skipped.  The
+    comparison uses plain equality on ``ingest_date``, the partition column,
+    so dynamic partition pruning reads only the landing days of the new rows.
+    An empty frame writes nothing.
     """
-    existing = read_if_exists(df.sparkSession, path, df.schema)
-    new = df if existing is None else df.join(existing, _null_safe(df, existing, df.columns),
-                                              "left_anti")
-    new.repartition("ingest_date").write.mode("append").partitionBy("ingest_date").parquet(path)
-
-
-def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
+    others = [c for c in df.columns if c != "ingest_date"]
+    append_new(df, path, others, partition_by=["ingest_date"], equal_cols=["ingest_date"])
 
 
 KEY_COLUMNS = ["platform", "item_id", "reviewer_name", "review_time"]
 
 
-def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> None:
-    """Append rows whose ``key`` (null-safe) is not yet in the sink at ``path``."""
+def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None,
+               equal_cols: list[str] | None = None) -> None:
+    """Append rows whose key is not yet in the sink at ``path``.
+
+    ``key`` columns compare null-safely; ``equal_cols`` (never null, usually
+    the sink's partition columns) compare with plain equality, which lets
+    Spark prune the existing sink to the partitions the new rows touch.
+    """
+    equal_cols = list(equal_cols or [])
     existing = read_if_exists(df.sparkSession, path)
     new = df
     if existing is not None:
-        ex = existing.select(*[F.col(c).alias(f"_e_{c}") for c in key]).distinct()
+        if equal_cols:
+            # The partitions the new rows touch: few values, so broadcast; the
+            # semi-join lets Spark prune the sink's scan to those partitions.
+            touched = F.broadcast(df.select(*equal_cols).distinct())
+            existing = existing.join(touched, equal_cols, "left_semi")
+        cols = equal_cols + key
+        ex = existing.select(*[F.col(c).alias(f"_e_{c}") for c in cols]).distinct()
         cond = None
-        for c in key:
-            e = df[c].eqNullSafe(ex[f"_e_{c}"])
+        for c in cols:
+            e = (df[c] == ex[f"_e_{c}"]) if c in equal_cols else df[c].eqNullSafe(ex[f"_e_{c}"])
             cond = e if cond is None else cond & e
         new = df.join(ex, cond, "left_anti")
-    writer = new.write.mode("append")
     if partition_by:
-        new = new.repartition(*partition_by)
-        writer = new.write.mode("append").partitionBy(*partition_by)
-    writer.parquet(path)
+        new.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        new.write.mode("append").parquet(path)
 
 
 def write_quarantine(bad: DataFrame, path: str) -> None:
-    """Append rejected rows with their reasons; a failed write fails the job."""
-    append_new(bad, path, KEY_COLUMNS + ["ingest_date"])
+    """Append rejected rows with their reasons, partitioned by landing day.
+
+    A failed write fails the job.  Replayed rows are skipped, comparing only
+    against the landing days being written.
+    """
+    append_new(bad, path, KEY_COLUMNS, partition_by=["ingest_date"], equal_cols=["ingest_date"])
 
 
 def write_processed(df: DataFrame, path: str, mode: str = "append") -> str:
