@@ -52,18 +52,3 @@ def review_key() -> Column:
 def reviewer_key(c="reviewer_name") -> Column:
     """Reviewer part of the natural key: the name trimmed of spaces."""
     return F.trim(F.col(c))
-
-
-def natural_key_match(left, right, left_reviewer="reviewer_name",
-                      right_reviewer="reviewer_name") -> Column:
-    """Null-safe equality of two natural keys; reviewers compared trimmed.
-
-    Spark turns ``<=>`` into hashable join keys, so the join still shuffles
-    (or broadcasts) on the key instead of falling back to a nested loop.
-    """
-    return (
-        left["platform"].eqNullSafe(right["platform"])
-        & left["item_id"].eqNullSafe(right["item_id"])
-        & left["review_time"].eqNullSafe(right["review_time"])
-        & F.trim(left[left_reviewer]).eqNullSafe(F.trim(right[right_reviewer]))
-    )

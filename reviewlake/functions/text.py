@@ -29,15 +29,6 @@ def code_points(c: Column) -> Column:
     return F.length(c)
 
 
-def contains_any(c: Column, needles) -> Column:
-    """True when ``c`` contains any of the literal substrings ``needles``."""
-    out = None
-    for n in needles:
-        cond = F.contains(c, F.lit(n))
-        out = cond if out is None else (out | cond)
-    return out
-
-
 def squeeze_whitespace(c: Column) -> Column:
     """Lower-case, collapse every run of white space to one space, trim ends."""
     ws = UNICODE_WHITESPACE

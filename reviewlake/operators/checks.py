@@ -76,21 +76,40 @@ def check_relationships(fact: DataFrame, dim: DataFrame) -> DataFrame:
             .select("review_key", "product_key"))
 
 
+def _report_rows(df: DataFrame, model: str, tests: list[tuple[str, str, object]]) -> DataFrame:
+    """One pass over ``df`` computing several (column, test, failures) counts."""
+    counts = df.agg(*[expr.alias(f"_t{i}") for i, (_c, _t, expr) in enumerate(tests)])
+    rows = [F.struct(F.lit(model).alias("model"), F.lit(c).alias("column_name"),
+                     F.lit(t).alias("test"), F.col(f"_t{i}").cast("long").alias("failures"))
+            for i, (c, t, _e) in enumerate(tests)]
+    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
 def test_report(models: dict[str, DataFrame]) -> DataFrame:
     """The sixteen warehouse tests: (model, column_name, test, failures, passed).
 
     ``unique`` counts distinct values occurring more than once; every other
-    test counts violating rows.
+    test counts violating rows.  Each model is scanned once for its null and
+    accepted-value tests; uniqueness and relationships add one aggregation or
+    anti-join each.
     """
     stg, dim, fact = models["stg_reviews"], models["dim_product"], models["fact_reviews"]
-    parts = [check_not_null(models).select(
-        "model", "column_name", F.lit("not_null").alias("test"),
-        F.col("null_rows").alias("failures"))]
-    for column, values in ACCEPTED_VALUES.items():
-        bad = stg.where(F.col(column).isNotNull() & ~F.col(column).isin(*values))
-        parts.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit("stg_reviews").alias("model"), F.lit(column).alias("column_name"),
-            F.lit("accepted_values").alias("test"), "failures"))
+
+    def nulls(column):
+        return (column, "not_null", F.count_if(F.col(column).isNull()))
+
+    def outside(column, values):
+        bad = F.col(column).isNotNull() & ~F.col(column).isin(*values)
+        return (column, "accepted_values", F.count_if(bad))
+
+    parts = [
+        _report_rows(stg, "stg_reviews", [nulls(c) for c in NOT_NULL["stg_reviews"]]
+                     + [outside(c, v) for c, v in ACCEPTED_VALUES.items()]),
+        _report_rows(dim, "dim_product", [nulls(c) for c in NOT_NULL["dim_product"]]),
+        _report_rows(fact, "fact_reviews", [nulls(c) for c in NOT_NULL["fact_reviews"]]),
+        _report_rows(models["mart_daily_sentiment"], "mart_daily_sentiment",
+                     [nulls(c) for c in NOT_NULL["mart_daily_sentiment"]]),
+    ]
     for model, column in UNIQUE.items():
         dups = duplicate_keys(models[model], model, column)
         parts.append(dups.agg(F.count(F.lit(1)).alias("failures")).select(

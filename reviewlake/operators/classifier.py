@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.keys import review_fingerprint
 from reviewlake.operators.sentiment import LABEL_SCORES, label_score, lexicon_label
+from reviewlake.session import spread
 
 LABELS = list(LABEL_SCORES)
 NUM_FEATURES = 1 << 16
@@ -56,12 +57,14 @@ def _with_tokens(df: DataFrame) -> DataFrame:
 
 
 def train(rows: DataFrame, max_iter: int = 30, reg: float = 1e-5) -> PipelineModel:
+    """Fit on ``rows`` (staged rows read from a table, narrow transforms only)."""
     indexer = StringIndexer(inputCol="sentiment_label", outputCol="_y", stringOrderType="alphabetAsc")
     tf = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=NUM_FEATURES, binary=True)
     lr = LogisticRegression(featuresCol="_features", labelCol="_y", predictionCol="_pred",
                             family="multinomial", maxIter=max_iter, regParam=reg,
+                            standardization=False,
                             rawPredictionCol="_raw", probabilityCol="_prob")
-    return Pipeline(stages=[indexer, tf, lr]).fit(_with_tokens(rows))
+    return Pipeline(stages=[indexer, tf, lr]).fit(_with_tokens(spread(rows)))
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:

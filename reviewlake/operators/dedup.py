@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.keys import natural_key_match
 
 
 def loaded_keys(existing: DataFrame) -> DataFrame:
@@ -41,5 +40,3 @@ def dedup_against_existing(incoming: DataFrame, existing: DataFrame | None) -> D
     )
     return incoming.join(keys, cond, "left_anti")
 
-
-__all__ = ["dedup_against_existing", "loaded_keys", "natural_key_match"]

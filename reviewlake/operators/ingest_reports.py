@@ -7,28 +7,44 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.keys import review_fingerprint
 from reviewlake.functions.measures import pct
-from reviewlake.operators.clean import dedup_reviews, enrich, reject_reasons
+from reviewlake.operators.clean import SURVIVOR_ORDER, enrich, reject_reasons
+
+
+RUN_KEY = ["platform", "ingest_date", "item_id", "_reviewer", "review_time"]
+
+
+def daily_survivors(aligned: DataFrame, min_comment_length: int = 3) -> DataFrame:
+    """Per (landing day, natural key): raw copies and whether the survivor passes.
+
+    The survivor of a day's copies is chosen as in ``dedup_reviews``.  One
+    aggregation, combined map-side, yields both the copy count and the
+    survivor, so raw rows are read once.  Works on static and streaming
+    frames alike.
+    """
+    rows = enrich(aligned)
+    rest = [c for c in rows.columns if c not in SURVIVOR_ORDER]
+    best = F.max(F.struct(*[F.col(c) for c in SURVIVOR_ORDER + rest])).alias("_best")
+    agg = rows.groupBy("platform", "ingest_date", "item_id",
+                       F.trim("reviewer_name").alias("_reviewer"), "review_time").agg(
+        F.count(F.lit(1)).alias("rows_read"), best)
+    survivor = agg.select(*RUN_KEY, "rows_read", F.col("_best.rating").alias("rating"),
+                          F.col("_best.comment").alias("comment"))
+    return survivor.select(*RUN_KEY, "rows_read",
+                           (F.size(reject_reasons(min_comment_length)) == 0).alias("passed"))
+
+
+def count_runs(survivors: DataFrame) -> DataFrame:
+    return survivors.groupBy("platform", "ingest_date").agg(
+        F.sum("rows_read").alias("rows_read"), F.count(F.lit(1)).alias("rows_unique"),
+        F.count_if("passed").alias("rows_passed"), F.count_if(~F.col("passed")).alias("rows_rejected"))
 
 
 def run_counts(aligned: DataFrame, min_comment_length: int = 3) -> DataFrame:
     """Per platform and ingest date: rows read, distinct, passed, rejected.
 
-    Each ingest date is deduplicated on its own, as a daily load sees it, so
-    the dedup groups by (natural key, ingest_date).  Two aggregations, both
-    combined map-side: raw rows per date, then cleaned rows per date.
+    Each ingest date is deduplicated on its own, as a daily load sees it.
     """
-    read = aligned.groupBy("platform", "ingest_date").agg(F.count(F.lit(1)).alias("rows_read"))
-    daily = dedup_reviews(enrich(aligned), within=["ingest_date"])
-    ok = F.size(reject_reasons(min_comment_length)) == 0
-    kept = daily.groupBy("platform", "ingest_date").agg(
-        F.count(F.lit(1)).alias("rows_unique"),
-        F.count_if(ok).alias("rows_passed"),
-        F.count_if(~ok).alias("rows_rejected"),
-    )
-    return read.join(kept, ["platform", "ingest_date"], "left").select(
-        "platform", "ingest_date", "rows_read",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-          for c in ("rows_unique", "rows_passed", "rows_rejected")])
+    return count_runs(daily_survivors(aligned, min_comment_length))
 
 
 def late_arrival_report(aligned: DataFrame, lag_days: int = 7) -> DataFrame:
@@ -42,13 +58,24 @@ def late_arrival_report(aligned: DataFrame, lag_days: int = 7) -> DataFrame:
     )
 
 
-def quarantine_summary(cleaned: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """Quarantined rows per platform and reason, as a share of cleaned rows."""
-    per_reason = (quarantined.select("platform", F.explode("reject_reasons").alias("reason"))
-                  .groupBy("platform", "reason").agg(F.count(F.lit(1)).alias("rows")))
-    totals = cleaned.groupBy("platform").agg(F.count(F.lit(1)).alias("_total"))
-    return per_reason.join(totals, "platform").select(
-        "platform", "reason", "rows", pct(F.col("rows"), F.col("_total")).alias("share_pct"))
+REASONS = ["null_item_id", "bad_rating", "short_comment"]
+
+
+def quarantine_summary(cleaned: DataFrame, min_comment_length: int = 3) -> DataFrame:
+    """Quarantined rows per platform and reason, as a share of cleaned rows.
+
+    One aggregation over the cleaned rows counts the platform total and each
+    reason together; reasons that never occur give no row.
+    """
+    reasons = reject_reasons(min_comment_length)
+    counts = cleaned.withColumn("_reasons", reasons).groupBy("platform").agg(
+        F.count(F.lit(1)).alias("_total"),
+        *[F.count_if(F.array_contains("_reasons", r)).alias(r) for r in REASONS])
+    rows = F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("rows")) for r in REASONS])
+    out = counts.select("platform", "_total", F.explode(rows).alias("r")).select(
+        "platform", "r.reason", "r.rows", "_total").where(F.col("rows") > 0)
+    return out.select("platform", "reason", "rows",
+                      pct(F.col("rows"), F.col("_total")).alias("share_pct"))
 
 
 def fingerprint_counts(staged: DataFrame) -> DataFrame:

@@ -11,8 +11,6 @@ Linked texts are then grouped with the connected-components operator.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,6 +85,3 @@ def near_duplicate_comment_groups(gated: DataFrame, threshold: float = THRESHOLD
         F.col("node").alias("comment_norm"), F.col("component").alias("group_id"), "group_texts",
         "review_count")
 
-
-def prefix_length(size: int, threshold: float = THRESHOLD) -> int:
-    return size - math.ceil(size * threshold) + 1

@@ -34,7 +34,7 @@ def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined reviews per platform and reason."""
     t = Tables(spark, folder)
-    return ingest_reports.quarantine_summary(t.cleaned, t.quarantined)
+    return ingest_reports.quarantine_summary(t.cleaned)
 
 
 def run_counts(spark: SparkSession, folder: str) -> DataFrame:

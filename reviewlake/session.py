@@ -61,3 +61,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/reviewlake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df):
+    """Spread rows over the cluster's cores before CPU-heavy per-row work.
+
+    Large inputs already arrive in many splits and are returned unchanged;
+    an input of a few splits (one small file) would otherwise run its
+    per-row work (tokenising, model calls) in a few tasks.  Use it on scans
+    and their narrow transforms only: after a shuffle, adaptive execution
+    would have to run the upstream stages to report a partition count, and
+    shuffled rows are spread already.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -6,45 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions.keys import product_key
-from reviewlake.operators.clean import SURVIVOR_ORDER, enrich, reject_reasons
+from reviewlake.operators.ingest_reports import RUN_KEY, count_runs, daily_survivors
 from reviewlake.operators.marts import (MEASURES, PARTIALS, counterfeit_mention, finish_measures,
                                         partial_measures)
 from reviewlake.operators.warehouse import PRODUCT_ATTRIBUTES, stg_reviews
 from reviewlake.streaming.common import latest_per_key, run_available, write_epoch
 
-RUN_KEY = ["platform", "ingest_date", "item_id", "_reviewer", "review_time"]
 GRAIN = ["item_id", "platform", "review_date"]
 
 
 # -- run counts ---------------------------------------------------------------
 
-def run_count_updates(aligned: DataFrame) -> DataFrame:
-    """Per (landing day, natural key): raw rows and whether the survivor passes.
-
-    The survivor of a day's copies is the same as in the batch dedup: most
-    likes, then the other columns.  State holds one entry per key and day.
-    """
-    rows = enrich(aligned)
-    rest = [c for c in rows.columns if c not in SURVIVOR_ORDER]
-    best = F.max(F.struct(*[F.col(c) for c in SURVIVOR_ORDER + rest])).alias("_best")
-    agg = rows.groupBy("platform", "ingest_date", "item_id",
-                       F.trim("reviewer_name").alias("_reviewer"), "review_time").agg(
-        F.count(F.lit(1)).alias("rows_read"), best)
-    survivor = agg.select(*RUN_KEY, "rows_read", F.col("_best.rating").alias("rating"),
-                          F.col("_best.comment").alias("comment"))
-    return survivor.select(*RUN_KEY, "rows_read",
-                           (F.size(reject_reasons()) == 0).alias("passed"))
-
-
 def run_counts_from_state(spark: SparkSession, sink: str) -> DataFrame:
-    latest = latest_per_key(spark, sink, RUN_KEY)
-    return latest.groupBy("platform", "ingest_date").agg(
-        F.sum("rows_read").alias("rows_read"), F.count(F.lit(1)).alias("rows_unique"),
-        F.count_if("passed").alias("rows_passed"), F.count_if(~F.col("passed")).alias("rows_rejected"))
+    return count_runs(latest_per_key(spark, sink, RUN_KEY))
 
 
 def stream_run_counts(spark: SparkSession, aligned: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    updates = run_count_updates(aligned)
+    updates = daily_survivors(aligned)
     run_available(updates.writeStream.outputMode("update").foreachBatch(write_epoch(sink)), checkpoint)
     return run_counts_from_state(spark, sink)
 
