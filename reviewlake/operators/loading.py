@@ -52,9 +52,12 @@ def prepare_load(aligned: DataFrame, existing: DataFrame | None,
                  min_comment_length: int = 3):
     """(staging rows to append, quarantined rows) for one load.
 
-    Deduplication against staging happens before labelling, so no review is
-    labelled twice.
+    The batch's passing reviews are checkpointed and counted first: the count
+    bounds the keys that may be broadcast against staging (see
+    ``dedup_against_existing``).  Deduplication against staging happens
+    before labelling, so no review is labelled twice.
     """
     fresh, bad = first_passing_copies(aligned, min_comment_length)
-    new = dedup_against_existing(fresh, existing)
+    fresh = fresh.checkpoint(eager=True)
+    new = dedup_against_existing(fresh, existing, incoming_rows=fresh.count())
     return to_staging(labeller(new)), bad

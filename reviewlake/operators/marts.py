@@ -106,7 +106,7 @@ def mart_rating_distribution(fact: DataFrame, dim: DataFrame) -> DataFrame:
                       pct_of_total("review_count", ["product_name", "platform"]).alias("pct_of_total"))
 
 
-def serve_order(df: DataFrame, mart: str) -> DataFrame:
+def order_marts(df: DataFrame, mart: str) -> DataFrame:
     """The order in which each mart is presented."""
     if mart == "mart_daily_sentiment":
         return df.orderBy(F.col("report_date").desc_nulls_first(), F.col("total_reviews").desc())

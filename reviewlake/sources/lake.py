@@ -75,6 +75,23 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None =
         raise
 
 
+def read_existing_keys(spark: SparkSession, staging_path: str) -> DataFrame | None:
+    """Distinct natural keys of loaded reviews (reviewer trimmed), with the
+    legacy fingerprint earlier loads compared; None when nothing is loaded.
+
+    Only the four key columns are read from staging (column pruning), and
+    duplicates collapse map-side before the shuffle.
+    """
+    from reviewlake.functions.keys import review_fingerprint
+
+    staging = read_if_exists(spark, staging_path)
+    if staging is None:
+        return None
+    return staging.select(
+        "platform", "item_id", F.trim("reviewer_name").alias("reviewer_name"), "review_time",
+        review_fingerprint().alias("review_fingerprint")).distinct()
+
+
 def write_raw_landing(df: DataFrame, path: str) -> None:
     """Append typed raw rows under ``path``, one folder per ingest_date.
 

@@ -125,7 +125,12 @@ def test_classifier_laws(spark, sf001):
     pred = labelling.predict_sentiment(spark, sf001)
     gated = Tables(spark, sf001).gated
     keys = ["platform", "item_id", "reviewer_name", "review_time"]
-    joined = pred.join(gated.select(*keys, "comment"), keys)
+    g = gated.select(*[F.col(k).alias(f"g_{k}") for k in keys], "comment")
+    cond = None
+    for k in keys:
+        e = pred[k].eqNullSafe(g[f"g_{k}"])
+        cond = e if cond is None else cond & e
+    joined = pred.join(g, cond)
     assert joined.count() == gated.count() == pred.count()
     assert pred.where(F.col("sentiment_label").isNull()).count() == 0
     agree = joined.select((F.col("sentiment_label") == sentiment.lexicon_label(F.col("comment")))
@@ -133,3 +138,28 @@ def test_classifier_laws(spark, sf001):
     assert agree >= 0.8
     per_comment = joined.groupBy("comment").agg(F.countDistinct("sentiment_label").alias("n"))
     assert per_comment.where("n > 1").count() == 0
+
+
+def test_attach_labels_by_key(spark, scratch):
+    import datetime as dt
+
+    from reviewlake.sources.lake import read_existing_keys
+
+    t = dt.datetime(2025, 5, 1, 9, 30)
+    rows = spark.createDataFrame(
+        [("shopee", 1, "a", t, "great"), ("shopee", 1, None, t, "fine"), ("lazada", 2, "b", None, "meh")],
+        "platform string, item_id long, reviewer_name string, review_time timestamp_ntz, comment string")
+    labels = spark.createDataFrame(
+        [("shopee", 1, None, t, "negative", -1.0), ("shopee", 1, "a", t, "positive", 1.0)],
+        "platform string, item_id long, reviewer_name string, review_time timestamp_ntz, "
+        "sentiment_label string, sentiment_score double")
+    got = {r.comment: (r.sentiment_label, r.sentiment_score)
+           for r in sentiment.attach_labels(rows, labels).collect()}
+    assert got == {"great": ("positive", 1.0), "fine": ("negative", -1.0), "meh": ("neutral", 0.0)}
+
+    path = os.path.join(scratch, "staging")
+    rows.unionByName(rows).withColumn("reviewer_name", F.concat_ws("", "reviewer_name", F.lit(" "))) \
+        .write.parquet(path)
+    keys = read_existing_keys(spark, path)
+    assert keys.count() == 3
+    assert read_existing_keys(spark, os.path.join(scratch, "none")) is None
