@@ -7,8 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.operators import clean, warehouse
-from reviewlake.sources.raw import union_aligned
-from reviewlake.sources.tables import read_table
+from reviewlake.sources.raw import read_sources
+from reviewlake.sources.tables import read_table, table_path
 
 
 class Tables:
@@ -27,7 +27,10 @@ class Tables:
 
     @cached_property
     def aligned(self) -> DataFrame:
-        return union_aligned(self.read("shopee_reviews_raw"), self.read("lazada_reviews_raw"))
+        """Both raw sources, aligned; a missing source is skipped."""
+        return read_sources(self.spark, {
+            "shopee": table_path(self.folder, "shopee_reviews_raw"),
+            "lazada": table_path(self.folder, "lazada_reviews_raw")})
 
     @cached_property
     def cleaned(self) -> DataFrame:

@@ -69,7 +69,9 @@ def _collect(spark: SparkSession, folder: str, platform: str, lake: Lake | None)
     rows = rows.checkpoint(eager=True)
     landing = lk.raw_shopee if platform == "shopee" else lk.raw_lazada
     sinks.write_raw_landing(rows.select(*columns), landing)
-    old = sinks.read_if_exists(spark, lk.checkpoints) or t.read("crawl_checkpoints")
+    old = sinks.read_if_exists(spark, lk.checkpoints)
+    if old is None:
+        old = t.read("crawl_checkpoints")
     renewed = crawl.renew_checkpoints(old, crawl.fetch_markers(rows))
     sinks.replace_with(renewed, lk.checkpoints)
     return rows.select(*columns)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewlake.operators import dedup, ingest_reports
 from reviewlake.plans.context import Tables
+from reviewlake.session import work_path
+from reviewlake.sources import lake as sinks
+from reviewlake.sources.lake import Lake
 
 KEY_AND_DAY = ["platform", "item_id", "reviewer_name", "review_time", "ingest_date"]
 
@@ -26,9 +28,16 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).gated
 
 
-def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned reviews the gate rejects, with their reasons."""
-    return Tables(spark, folder).quarantined
+def quarantine_rows(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+    """Cleaned reviews the gate rejects, with their reasons.
+
+    The rows are appended to the lake's quarantine table (a failed write
+    fails the job) and returned as written.
+    """
+    bad = Tables(spark, folder).quarantined
+    lk = lake or Lake(work_path(spark, "lake"))
+    sinks.write_quarantine(bad, lk.quarantine)
+    return spark.read.parquet(lk.quarantine).select(*bad.columns)
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
