@@ -28,12 +28,12 @@ def undirected(edges: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component) with component = least node of its component.
 
-    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` of the
-    same orderable type (a struct compares field by field).
+    ``nodes`` has a column ``node`` and must include every edge endpoint;
+    ``edges`` has ``src`` and ``dst`` of the same orderable type.
     """
     e = undirected(edges).checkpoint(eager=True)
-    labels = (nodes.select("node").unionByName(e.select(F.col("src").alias("node")))
-              .distinct().withColumn("label", F.col("node"))).checkpoint(eager=True)
+    labels = (nodes.select("node").distinct()
+              .withColumn("label", F.col("node"))).checkpoint(eager=True)
     for _ in range(max_rounds):
         from_neighbours = e.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label")

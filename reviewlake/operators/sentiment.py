@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from reviewlake.functions.keys import review_fingerprint
 from reviewlake.functions.text import strip_whitespace
+from reviewlake.operators.numbering import number_rows
 
 # Keyword rule: a comment containing one of NEGATIVE_WORDS is negative, else
 # one containing POSITIVE_WORDS is positive, else neutral.  Matching is on
@@ -71,31 +72,6 @@ def sentiment_score(df: DataFrame) -> DataFrame:
 BATCH_ORDER = ["review_fingerprint", "platform", "item_id", "reviewer_name", "review_time"]
 
 
-def number_rows(df: DataFrame, order: list[str]) -> DataFrame:
-    """Add ``row_no``: the 0-based position of each row in a total order.
-
-    A window without partitions would send every row to one task.  Instead
-    the rows are range-partitioned and sorted (``orderBy``), each row gets
-    ``monotonically_increasing_id`` (partition index in the upper bits, local
-    position below), and each partition's offset is the number of rows in
-    earlier partitions.  The offsets table has one row per partition, which
-    bounds the broadcast.  The sorted rows are checkpointed first so the ids
-    are fixed across the two uses.
-    """
-    sort_cols = [F.col(c).asc_nulls_first() for c in order]
-    ordered = df.orderBy(*sort_cols).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.withColumns({"_part": F.shiftright("_mid", 33),
-                                   "_local": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))})
-    ordered = ordered.checkpoint(eager=True)
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select("_part", (F.sum("_size").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
-    offsets = offsets.fillna(0, ["_offset"])
-    numbered = ordered.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn("row_no", F.col("_offset") + F.col("_local")).drop(
-        "_mid", "_part", "_local", "_offset")
-
-
 def build_label_batches(gated: DataFrame, batch_size: int = 50) -> DataFrame:
     """Cut reviews into batches of ``batch_size`` and render numbered lists."""
     rows = gated.withColumn("review_fingerprint", review_fingerprint())

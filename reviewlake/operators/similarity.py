@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.text import squeeze_whitespace
 from reviewlake.operators.graph import connected_components
+from reviewlake.operators.numbering import number_rows
 
 MIN_WORDS = 5
 THRESHOLD = 0.8
@@ -31,7 +32,7 @@ def normalized_texts(gated: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def shingles(texts: DataFrame) -> DataFrame:
-    """(comment_norm, shingle): the distinct consecutive word triples of each text.
+    """(text_id, shingle): the distinct consecutive word triples of each text.
 
     The triples come from zipping the word array with itself shifted by one
     and two, so the split runs a fixed number of times per text (a lambda
@@ -43,29 +44,33 @@ def shingles(texts: DataFrame) -> DataFrame:
                           F.slice(words, 3, n).alias("w3"))
     full = F.filter(zipped, lambda z: z["w3"].isNotNull())
     triples = F.transform(full, lambda z: F.concat_ws(" ", z["w1"], z["w2"], z["w3"]))
-    return texts.select("comment_norm", F.explode(F.array_distinct(triples)).alias("shingle"))
+    return texts.select("text_id", F.explode(F.array_distinct(triples)).alias("shingle"))
 
 
 def similar_pairs(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """(src, dst) of distinct texts with shingle-set Jaccard >= ``threshold``."""
-    sh = shingles(texts)
+    """(src, dst) text ids of distinct texts with shingle-set Jaccard >= ``threshold``.
+
+    The shingle table feeds three branches (frequencies, prefixes, sets), so
+    it is checkpointed once instead of being re-derived from the texts.
+    """
+    sh = shingles(texts).checkpoint(eager=True)
     freq = sh.groupBy("shingle").agg(F.count(F.lit(1)).alias("_df"))
     ranked = sh.join(freq, "shingle")
-    size = F.count(F.lit(1)).over(Window.partitionBy("comment_norm"))
-    pos = F.row_number().over(Window.partitionBy("comment_norm").orderBy("_df", "shingle"))
-    # Per text the window spans its own shingles only (one row per word).
+    # Per text the windows span its own shingles only (at most one per word).
+    size = F.count(F.lit(1)).over(Window.partitionBy("text_id"))
+    pos = F.row_number().over(Window.partitionBy("text_id").orderBy("_df", "shingle"))
     ranked = ranked.withColumn("_size", size).withColumn("_pos", pos)
     prefix_len = F.col("_size") - F.ceil(F.col("_size") * F.lit(threshold)) + 1
-    prefix = ranked.where(F.col("_pos") <= prefix_len).select("shingle", "comment_norm", "_size")
-    a = prefix.select("shingle", F.col("comment_norm").alias("a"), F.col("_size").alias("sa"))
-    b = prefix.select("shingle", F.col("comment_norm").alias("b"), F.col("_size").alias("sb"))
+    prefix = ranked.where(F.col("_pos") <= prefix_len).select("shingle", "text_id", "_size")
+    a = prefix.select("shingle", F.col("text_id").alias("a"), F.col("_size").alias("sa"))
+    b = prefix.select("shingle", F.col("text_id").alias("b"), F.col("_size").alias("sb"))
     cand = (a.join(b, "shingle").where(F.col("a") < F.col("b"))
             .where((F.col("sa") >= F.col("sb") * F.lit(threshold))
                    & (F.col("sb") >= F.col("sa") * F.lit(threshold)))
             .select("a", "b").distinct())
-    sets = sh.groupBy("comment_norm").agg(F.collect_set("shingle").alias("_set"))
-    with_a = cand.join(sets.withColumnRenamed("comment_norm", "a").withColumnRenamed("_set", "set_a"), "a")
-    both = with_a.join(sets.withColumnRenamed("comment_norm", "b").withColumnRenamed("_set", "set_b"), "b")
+    sets = sh.groupBy("text_id").agg(F.collect_set("shingle").alias("_set"))
+    with_a = cand.join(sets.select(F.col("text_id").alias("a"), F.col("_set").alias("set_a")), "a")
+    both = with_a.join(sets.select(F.col("text_id").alias("b"), F.col("_set").alias("set_b")), "b")
     inter = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - inter
     return both.where(inter >= F.lit(threshold) * union).select(F.col("a").alias("src"),
@@ -74,14 +79,21 @@ def similar_pairs(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 def near_duplicate_comment_groups(gated: DataFrame, threshold: float = THRESHOLD,
                                   min_words: int = MIN_WORDS) -> DataFrame:
-    """Texts in groups of two or more linked near-duplicates."""
-    texts = normalized_texts(gated, min_words)
+    """Texts in groups of two or more linked near-duplicates.
+
+    Texts are numbered in code-point order first, so the least id of a group
+    is its least text; shuffles and component rounds then move longs, not
+    texts of up to thousands of words.
+    """
+    texts = number_rows(normalized_texts(gated, min_words), ["comment_norm"]).withColumnRenamed(
+        "row_no", "text_id")
     pairs = similar_pairs(texts, threshold)
     linked = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node")))
     comp = connected_components(linked.distinct(), pairs)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_texts"))
-    out = comp.join(sizes, "component").where(F.col("group_texts") >= 2)
-    return out.join(texts.withColumnRenamed("comment_norm", "node"), "node").select(
-        F.col("node").alias("comment_norm"), F.col("component").alias("group_id"), "group_texts",
-        "review_count")
-
+    grouped = comp.join(sizes, "component").where(F.col("group_texts") >= 2)
+    names = texts.select("text_id", "comment_norm", "review_count")
+    out = (grouped.join(names, grouped["node"] == names["text_id"])
+           .join(names.select(F.col("text_id").alias("_gid"), F.col("comment_norm").alias("group_id")),
+                 F.col("component") == F.col("_gid")))
+    return out.select("comment_norm", "group_id", "group_texts", "review_count")
