@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.session import checkpointed
+
 
 def undirected(edges: DataFrame) -> DataFrame:
     """Both directions of every edge, without self loops or repeats."""
@@ -31,9 +33,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ``nodes`` has a column ``node`` and must include every edge endpoint;
     ``edges`` has ``src`` and ``dst`` of the same orderable type.
     """
-    e = undirected(edges).checkpoint(eager=True)
-    labels = (nodes.select("node").distinct()
-              .withColumn("label", F.col("node"))).checkpoint(eager=True)
+    e = checkpointed(undirected(edges))
+    labels = checkpointed(nodes.select("node").distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         from_neighbours = e.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label")
@@ -41,7 +42,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         parent = best.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
         jumped = best.join(parent, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = checkpointed(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped

@@ -19,6 +19,7 @@ from reviewlake.operators.clean import dedup_reviews, enrich, split_gate
 from reviewlake.operators.dedup import dedup_against_existing
 from reviewlake.operators.sentiment import label_sentiment_lexicon
 from reviewlake.schemas import STAGING
+from reviewlake.session import checkpointed
 
 Labeller = Callable[[DataFrame], DataFrame]
 
@@ -58,6 +59,6 @@ def prepare_load(aligned: DataFrame, existing: DataFrame | None,
     before labelling, so no review is labelled twice.
     """
     fresh, bad = first_passing_copies(aligned, min_comment_length)
-    fresh = fresh.checkpoint(eager=True)
+    fresh = checkpointed(fresh)
     new = dedup_against_existing(fresh, existing, incoming_rows=fresh.count())
     return to_staging(labeller(new)), bad

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlake.session import checkpointed
+
 
 def number_rows(df: DataFrame, order: list[str]) -> DataFrame:
     """Add ``row_no``: the 0-based position of each row in a total order.
@@ -21,7 +23,7 @@ def number_rows(df: DataFrame, order: list[str]) -> DataFrame:
     ordered = df.orderBy(*sort_cols).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.withColumns({"_part": F.shiftright("_mid", 33),
                                    "_local": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))})
-    ordered = ordered.checkpoint(eager=True)
+    ordered = checkpointed(ordered)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_part", (F.sum("_size").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))

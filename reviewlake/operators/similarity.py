@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.text import squeeze_whitespace
 from reviewlake.operators.graph import connected_components
 from reviewlake.operators.numbering import number_rows
+from reviewlake.session import checkpointed
 
 MIN_WORDS = 5
 THRESHOLD = 0.8
@@ -53,7 +54,7 @@ def similar_pairs(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     The shingle table feeds three branches (frequencies, prefixes, sets), so
     it is checkpointed once instead of being re-derived from the texts.
     """
-    sh = shingles(texts).checkpoint(eager=True)
+    sh = checkpointed(shingles(texts))
     freq = sh.groupBy("shingle").agg(F.count(F.lit(1)).alias("_df"))
     ranked = sh.join(freq, "shingle")
     # Per text the windows span its own shingles only (at most one per word).

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.operators import crawl
 from reviewlake.plans.context import Tables
-from reviewlake.session import work_path
+from reviewlake.session import checkpointed, work_path
 from reviewlake.sources import lake as sinks
 from reviewlake.sources.lake import Lake
 
@@ -66,7 +66,7 @@ def _collect(spark: SparkSession, folder: str, platform: str, lake: Lake | None)
     else:
         rows, columns = crawl.collect_lazada_reviews(payloads), crawl.LAZADA_RAW_COLUMNS
     lk = lake or Lake(work_path(spark, "lake"))
-    rows = rows.checkpoint(eager=True)
+    rows = checkpointed(rows)
     landing = lk.raw_shopee if platform == "shopee" else lk.raw_lazada
     sinks.write_raw_landing(rows.select(*columns), landing)
     old = sinks.read_if_exists(spark, lk.checkpoints)

@@ -16,7 +16,7 @@ from reviewlake.operators.clean import clean_and_enrich, split_gate
 from reviewlake.operators.loading import Labeller, prepare_load, to_staging
 from reviewlake.operators.sentiment import label_sentiment_lexicon
 from reviewlake.schemas import STAGING
-from reviewlake.session import work_path
+from reviewlake.session import checkpointed, work_path
 from reviewlake.sources import lake as sinks
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.raw import read_sources
@@ -59,7 +59,7 @@ def run_incremental_load(spark: SparkSession, sources: dict[str, str], lk: Lake,
     """
     aligned = read_sources(spark, sources, day)
     new, bad = prepare_load(aligned, read_staging(spark, lk), labeller)
-    new = new.checkpoint(eager=True)
+    new = checkpointed(new)
     sinks.write_quarantine(bad, lk.quarantine)
     sinks.write_processed(new, lk.processed, mode="append")
     sinks.write_staging(new, lk.staging, mode="append")
@@ -71,7 +71,7 @@ def run_full_load(spark: SparkSession, sources: dict[str, str], lk: Lake,
     """Rebuild staging and the processed table from every raw file."""
     aligned = read_sources(spark, sources, None)
     good, bad = split_gate(clean_and_enrich(aligned))
-    rows = to_staging(labeller(good)).checkpoint(eager=True)
+    rows = checkpointed(to_staging(labeller(good)))
     sinks.write_quarantine(bad, lk.quarantine)
     sinks.write_processed(rows, lk.processed, mode="overwrite")
     sinks.write_staging(rows, lk.staging, mode="overwrite")
@@ -105,7 +105,7 @@ def run_archive(spark: SparkSession, lk: Lake, as_of, days: int = 30) -> DataFra
     staging = spark.read.schema(STAGING).parquet(lk.staging)
     cutoff = F.date_sub(F.lit(as_of).cast("date"), days)
     old = F.coalesce(F.col("review_date") < cutoff, F.lit(False))
-    frozen = staging.checkpoint(eager=True)
+    frozen = checkpointed(staging)
     archived = frozen.where(old)
     archived.write.mode("append").partitionBy("year_month").parquet(lk.archive)
     sinks.replace_with(frozen.where(~old), lk.staging)

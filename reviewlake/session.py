@@ -77,3 +77,13 @@ def spread(df):
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def checkpointed(df):
+    """``df`` materialised in the shared checkpoint folder, lineage cut.
+
+    The folder is read from the session (``spark.checkpoint.dir``) and set up
+    only when unset (see ``checkpoint_root``).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

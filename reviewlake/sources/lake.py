@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from reviewlake.operators import marts
 from reviewlake.schemas import STAGING_COLUMNS
+from reviewlake.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -203,6 +204,6 @@ def replace_with(df: DataFrame, path: str) -> DataFrame:
     The rows are checkpointed first (to the shared checkpoint folder), so the
     write no longer depends on the files it replaces.
     """
-    frozen = df.checkpoint(eager=True)
+    frozen = checkpointed(df)
     frozen.write.mode("overwrite").parquet(path)
     return frozen

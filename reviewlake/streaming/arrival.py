@@ -17,6 +17,7 @@ from reviewlake.sources import lake as sinks
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.raw import union_aligned
 from reviewlake.schemas import STAGING, STAGING_COLUMNS
+from reviewlake.session import checkpointed
 from reviewlake.streaming.common import run_available
 
 
@@ -25,7 +26,7 @@ def load_batch(lk: Lake):
         spark = batch.sparkSession
         staging = sinks.read_if_exists(spark, lk.staging, STAGING)
         new, bad = prepare_load(batch, staging)
-        new = new.checkpoint(eager=True)
+        new = checkpointed(new)
         sinks.write_quarantine(bad, lk.quarantine)
         sinks.write_processed(new, lk.processed, mode="append")
         sinks.write_staging(new, lk.staging, mode="append")
