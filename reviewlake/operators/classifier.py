@@ -56,7 +56,7 @@ def _with_tokens(df: DataFrame) -> DataFrame:
     return df.withColumn("_tokens", comment_tokens(F.col("comment")))
 
 
-def train(rows: DataFrame, max_iter: int = 30, reg: float = 1e-5) -> PipelineModel:
+def train(rows: DataFrame, max_iter: int = 15, reg: float = 1e-5) -> PipelineModel:
     """Fit on ``rows`` (staged rows read from a table, narrow transforms only)."""
     indexer = StringIndexer(inputCol="sentiment_label", outputCol="_y", stringOrderType="alphabetAsc")
     tf = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=NUM_FEATURES, binary=True)
