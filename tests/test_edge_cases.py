@@ -159,3 +159,21 @@ def test_incremental_load_twice_adds_nothing(spark, sf001, scratch):
     q = spark.read.parquet(lk.quarantine)
     assert q.where(F.size("reject_reasons") == 0).count() == 0
     assert sinks.read_if_exists(spark, os.path.join(scratch, "absent")) is None
+
+
+def test_archive_moves_rows_out_of_staging(spark, sf001, scratch):
+    from reviewlake.plans import loads
+    from reviewlake.schemas import STAGING as STAGED
+
+    lk = Lake(os.path.join(scratch, "lake"))
+    original = spark.read.parquet(os.path.join(sf001, "staged_reviews.parquet"))
+    original.write.parquet(lk.staging)
+    archived = loads.run_archive(spark, lk, "2025-06-01").count()
+    left = spark.read.schema(STAGED).parquet(lk.staging)
+    assert archived > 0 and archived + left.count() == original.count()
+    assert left.where(F.col("review_date") < F.lit("2025-05-02").cast("date")).count() == 0
+    assert left.where(F.col("review_date").isNull()).count() == \
+        original.where(F.col("review_date").isNull()).count()
+    both = loads.read_staging_and_archive(spark, lk)
+    assert both.count() == original.count()
+    assert loads.read_staging(spark, lk).count() == original.count()
