@@ -163,3 +163,25 @@ def test_attach_labels_by_key(spark, scratch):
     keys = read_existing_keys(spark, path)
     assert keys.count() == 3
     assert read_existing_keys(spark, os.path.join(scratch, "none")) is None
+
+
+def test_remote_calls_respect_the_rate_budget(spark):
+    import datetime as dt
+    import time
+
+    # Made-up reviews for the test.
+    rows = [("shopee", i, f"user{i}", dt.datetime(2025, 5, 1), f"good product {i}") for i in range(120)]
+    df = spark.createDataFrame(rows, "platform string, item_id long, reviewer_name string, "
+                                     "review_time timestamp_ntz, comment string").repartition(1)
+    calls = spark.sparkContext.accumulator(0)
+
+    def classify(comments):
+        calls.add(1)
+        return sentiment.keyword_classifier(comments)
+
+    start = time.monotonic()
+    out = sentiment.label_sentiment_remote(df, classify, batch_size=50, min_interval_s=0.3,
+                                           concurrent_tasks=1).collect()
+    elapsed = time.monotonic() - start
+    assert len(out) == 120 and calls.value == 3
+    assert elapsed >= 0.6  # three calls in one task: at least two pauses
