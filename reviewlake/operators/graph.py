@@ -1,16 +1,16 @@
-"""Connected components of an edge list, as iterated DataFrame joins.
-
-Every node starts labelled with itself.  Each round (1) gives every node the
-least label among itself and its neighbours (a join of edges to labels and a
-``min`` aggregation) and (2) shortcuts: a node takes its label's label (a
-second join), which roughly halves the remaining distance to the component's
-least node.  Rounds repeat until no label changes; at that point labels are
-constant on every edge, so each component carries its least node.
-
-Labels are checkpointed each round (to the shared checkpoint folder), which
-cuts the growing lineage and lets a lost executor's work be recomputed from
-the last round, not from the start.  The only value brought to the driver per
-round is the count of changed labels.
+"""Connected components of an edge list, by repeated contraction.
+
+Each round every node that still has an edge picks a head: the node of its
+closed neighbourhood (itself included) that comes first in an order drawn anew
+for the round.  Edges are then rewritten to run between heads, and loops and
+repeats drop out.  Because the order is random, a long chain loses a constant
+share of its nodes each round whatever its ids are, so the number of rounds
+grows with the logarithm of the largest component.
+
+A node is sent on to its head's head afterwards, last round first, which joins
+ever larger tables only once each.  Both tables of a round are checkpointed to
+the shared folder: lineage stays short and a lost executor costs one round.
+Only "is an edge left?" reaches the driver.
 """
 
 from __future__ import annotations
@@ -27,25 +27,49 @@ def undirected(edges: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _heads(edges: DataFrame, draw: int) -> DataFrame:
+    def ranked(c: str):
+        return F.struct(F.xxhash64(F.lit(draw), F.col(c)).alias("rank"), F.col(c).alias("node"))
+
+    nearest = edges.groupBy("src").agg(F.min(ranked("dst")).alias("near"))
+    return nearest.select(F.col("src").alias("node"),
+                          F.least(ranked("src"), F.col("near"))["node"].alias("head"))
+
+
+def _contract(edges: DataFrame, heads: DataFrame) -> DataFrame:
+    by_src = heads.select(F.col("node").alias("src"), F.col("head").alias("a"))
+    by_dst = heads.select(F.col("node").alias("dst"), F.col("head").alias("b"))
+    return (edges.join(by_src, "src").join(by_dst, "dst").where(F.col("a") != F.col("b"))
+            .select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
+
+
+def contraction_rounds(edges: DataFrame) -> list[DataFrame]:
+    """The (node, head) table of every round until no edge is left."""
+    rest, rounds = checkpointed(undirected(edges)), []
+    while not rest.isEmpty():
+        heads = checkpointed(_heads(rest, len(rounds)))
+        rounds.append(heads)
+        rest = checkpointed(_contract(rest, heads))
+    return rounds
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) with component = least node of its component.
 
     ``nodes`` has a column ``node`` and must include every edge endpoint;
     ``edges`` has ``src`` and ``dst`` of the same orderable type.
     """
-    e = checkpointed(undirected(edges))
-    labels = checkpointed(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        from_neighbours = e.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label")
-        best = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
-        parent = best.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
-        jumped = best.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"))
-        jumped = checkpointed(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    nodes = nodes.select("node").distinct()
+    rounds = contraction_rounds(edges)
+    if not rounds:
+        return nodes.withColumn("component", F.col("node"))
+    roots = rounds[-1]
+    for heads in reversed(rounds[:-1]):
+        onward = roots.select(F.col("node").alias("head"), F.col("head").alias("_root"))
+        roots = heads.join(onward, "head", "left").select(
+            "node", F.coalesce("_root", "head").alias("head"))
+    roots = checkpointed(roots)
+    least = roots.groupBy("head").agg(F.min("node").alias("component"))
+    linked = roots.join(least, "head").select("node", "component")
+    return nodes.join(linked, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
