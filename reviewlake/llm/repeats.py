@@ -9,19 +9,22 @@ have to be sorted for that; parsing makes it a matter of phrases:
    wherever they stand.  Neighbouring strings with one trigger form a phrase.
 2. *Dictionary.*  Equal phrases meet in one group, by trigger.  All but those of
    the first document are repeats as a whole.  Repetitive text collapses here.
-3. *Within the dictionary.*  Where one trigger has several different phrases,
-   these may still share strings.  Only their strings are then compared one by
-   one, in the same way.
+3. *Within the dictionary.*  Different phrases with one trigger may still share
+   strings.  Such a string reaches 16 bytes or more beyond the trigger on one
+   side at least, so only phrases that agree there are compared string by
+   string, in the same way.
 
 Hashes and positions travel as packed columns, and each task drops what it can
 decide alone before it sends anything: however common a passage is, a task
-sends it once.  Two hashes of 64 bits stand for a phrase or string.
+sends it once.  Four hashes, 96 bits together, stand for a phrase or string: of
+the trigger, of the bytes before and after it, and of the whole.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,27 +36,35 @@ BASE = 0xD6E8FEB86659FD93
 #: Bytes parsed at once, and phrases a task gathers before it compares and sends them.
 PARSED_TOGETHER, SENT_TOGETHER = 1 << 19, 1 << 20
 BYTES_PER_PART, BYTES_PER_BUCKET = 12 << 20, 6 << 20
-FIELDS = (("trigger", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("count", "<u4"))
-PLACES = FIELDS[2:]
+FIELDS = (("trigger", "<u4"), ("content", "<u4"), ("left", "<u2"), ("right", "<u2"),
+          ("doc", "<i8"), ("start", "<u4"), ("count", "<u4"))
+PLACES = FIELDS[4:]
+#: Side hashes: no string of the phrase reaches that far; the trigger occurs more than once.
+SHORT, REPEATED = 0, 0xFFFF
 MESSAGE = "to int, kind string, records binary"
 SCHEMA = pa.schema([("to", pa.int32()), ("kind", pa.string()), ("records", pa.binary())])
 LAST_ID = (1 << 63) - 1
 
 
 def pack(columns: dict[str, np.ndarray], fields, rows) -> bytes:
-    return b"".join(columns[name][rows].astype(kind).tobytes() for name, kind in fields)
+    """The columns one after another, all first bytes of a column before all second bytes."""
+    planes = [columns[name][rows].astype(kind).view(np.uint8).reshape(len(rows), -1).T.tobytes()
+              for name, kind in fields]
+    return zstandard.ZstdCompressor(level=1).compress(b"".join(planes))
 
 
 def unpack(parts: list[bytes], fields) -> dict[str, np.ndarray]:
     """The columns of several packed pieces, one after another."""
     width = sum(np.dtype(kind).itemsize for _, kind in fields)
-    out = {name: [] for name, _ in fields}
-    for raw in parts:
-        at, n = 0, len(raw) // width
+    out = {name: [np.zeros(0, kind)] for name, kind in fields}
+    for part in parts:
+        planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(part), np.uint8).reshape(width, -1)
+        at = 0
         for name, kind in fields:
-            out[name].append(np.frombuffer(raw, kind, n, at))
-            at += n * np.dtype(kind).itemsize
-    return {name: np.concatenate(out[name]) if parts else np.zeros(0, kind) for name, kind in fields}
+            size = np.dtype(kind).itemsize
+            out[name].append(planes[at:at + size].T.copy().view(kind).ravel())
+            at += size
+    return {name: np.concatenate(columns) for name, columns in out.items()}
 
 
 class Powers:
@@ -95,6 +106,7 @@ class Parsed:
             least = np.minimum(least[:-k], least[k:])
         rest = WIDTH - GRAM + 1 - 32
         self.triggers = np.minimum(least[:-rest], least[rest:])
+        self.grams = grams
         up, self.down = POWERS.upto(len(grams) + 1)
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams * up[:len(grams)])])
         self.whole = np.zeros(self.strings, bool)
@@ -111,9 +123,20 @@ class Parsed:
     def records(self, first: np.ndarray, count, docs: np.ndarray) -> dict[str, np.ndarray]:
         """Hashes and places of the ranges of ``count`` strings from ``first`` on."""
         count = np.broadcast_to(count, first.shape)
-        content = (self.sums[first + count + WIDTH - GRAM] - self.sums[first]) * self.down[first]
+        end = first + count + WIDTH - 1 - GRAM
+        content = (self.sums[end + 1] - self.sums[first]) * self.down[first]
+        trigger = self.triggers[first]
+        reach = first[:, None] + np.arange(WIDTH - GRAM + 1)
+        at = first + (self.grams[reach] == trigger[:, None]).argmax(axis=1)
+        repeated = at < first + count - 1
+
+        def side(gram: np.ndarray, exists: np.ndarray) -> np.ndarray:
+            code = self.grams[np.clip(gram, 0, len(self.grams) - 1)] % np.uint64(REPEATED - 1) + np.uint64(1)
+            return np.where(repeated, REPEATED, np.where(exists, code, SHORT))
+
         text = np.searchsorted(self.offsets, first, side="right") - 1
-        return {"trigger": self.triggers[first], "content": content ^ (content >> np.uint64(31)) + count.astype(np.uint64),
+        return {"trigger": (trigger * MULTIPLIERS[1]) >> np.uint64(32), "content": content >> np.uint64(32),
+                "left": side(at - GRAM, at - GRAM >= first), "right": side(at + GRAM, at + GRAM <= end),
                 "doc": docs[text], "start": first - self.offsets[text], "count": count}
 
 
@@ -122,19 +145,30 @@ def joined(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
 
 
 def compare(r: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Which records an earlier document has too, and which of the others share only the trigger."""
+    """Which records an earlier document has too, and which of the others may share strings."""
     n = len(r["doc"])
     later, contested = np.zeros(n, bool), np.zeros(n, bool)
-    if n:
-        order = np.lexsort((r["content"], r["trigger"]))
-        trigger, content, doc = (r[k][order] for k in ("trigger", "content", "doc"))
-        new_trigger = np.append(True, trigger[1:] != trigger[:-1])
-        new = new_trigger | np.append(True, content[1:] != content[:-1])
-        groups = np.flatnonzero(new)
-        first = np.minimum.reduceat(doc, groups)[np.cumsum(new) - 1]
-        later[order] = doc > first
-        variants = np.add.reduceat(new.astype(int), np.flatnonzero(new_trigger))[np.cumsum(new_trigger) - 1]
-        contested[order] = (doc == first) & (variants > 1)
+    if not n:
+        return later, contested
+    trigger, left, right = (r[k].astype(np.uint64) for k in ("trigger", "left", "right"))
+    whole, sides = trigger << np.uint64(32) | r["content"].astype(np.uint64), left << np.uint64(16) | right
+    order = np.lexsort((sides, whole))
+    new = np.append(True, (np.diff(whole[order]) != 0) | (np.diff(sides[order]) != 0))
+    phrase, heads = np.cumsum(new) - 1, order[new]
+    doc = r["doc"][order]
+    first = np.minimum.reduceat(doc, np.flatnonzero(new))[phrase]
+    later[order] = doc > first
+
+    def shared(key: np.ndarray) -> np.ndarray:
+        _, inverse, times = np.unique(key, return_inverse=True, return_counts=True)
+        return times[inverse] > 1
+
+    trigger, left, right = trigger[heads], left[heads], right[heads]
+    sixteen = np.uint64(16)
+    mixed = shared(trigger) & np.isin(trigger, trigger[left == REPEATED])
+    alike = mixed | (shared(trigger << sixteen | left) & (left != SHORT)) | (
+        shared(trigger << sixteen | right) & (right != SHORT))
+    contested[order] = alike[phrase] & (doc == first)
     return later, contested
 
 
@@ -156,9 +190,9 @@ def table(rows) -> pa.Table:
 def send(r: dict[str, np.ndarray], parts: int, buckets: int):
     """Repeats found here go on to their documents' part, the others to be compared by trigger."""
     later, _ = compare(r)
-    bucket = (r["trigger"] * MULTIPLIERS[0] >> np.uint64(33)) % np.uint64(buckets)
+    bucket = r["trigger"].astype(np.int64) % buckets
     yield from messages(r, later, "found", PLACES, r["doc"] % parts)
-    yield from messages(r, ~later, "ask", FIELDS, bucket.astype(np.int64))
+    yield from messages(r, ~later, "ask", FIELDS, bucket)
 
 
 def decide(received: pa.Table, parts: int) -> pa.Table:
@@ -166,8 +200,9 @@ def decide(received: pa.Table, parts: int) -> pa.Table:
     kinds, raw = received.column("kind").to_pylist(), received.column("records").to_pylist()
     r = unpack([x for k, x in zip(kinds, raw) if k == "ask"], FIELDS)
     later, contested = compare(r)
-    passed = [(int(np.frombuffer(x, "<i8", 1)[0] % parts), k, x) for k, x in zip(kinds, raw) if k == "found"]
-    return table([*passed, *messages(r, later, "found", PLACES, r["doc"] % parts),
+    passed = unpack([x for k, x in zip(kinds, raw) if k == "found"], PLACES)
+    return table([*messages(passed, np.ones(len(passed["doc"]), bool), "found", PLACES, passed["doc"] % parts),
+                  *messages(r, later, "found", PLACES, r["doc"] % parts),
                   *messages(r, contested, "contested", PLACES, r["doc"] % parts)])
 
 
