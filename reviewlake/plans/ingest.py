@@ -37,7 +37,7 @@ def quarantine_rows(spark: SparkSession, folder: str, lake: Lake | None = None)
     bad = Tables(spark, folder).quarantined
     lk = lake or Lake(work_path(spark, "lake"))
     sinks.write_quarantine(bad, lk.quarantine)
-    return spark.read.parquet(lk.quarantine).select(*bad.columns)
+    return spark.read.schema(bad.schema).parquet(lk.quarantine).select(*bad.columns)
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,7 @@ def align_source(df: DataFrame) -> DataFrame:
     for name in df.columns:
         c = F.col(name)
         if name == "item_id" and dict(df.dtypes)[name] == "string":
-            c = F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
+            c = F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
         if name in types:
             c = c.cast(types[name])
         cols.append(c.alias(name))

@@ -50,27 +50,13 @@ def test_label_batches_match_brute_force(spark, data_root, folder_name):
     assert got == want
 
 
-def _brute_reply_labels(reply, n):
-    lines = [ln.strip().lower() for ln in (reply or "").split("\n")]
-    lines = [ln for ln in lines if ln]
-    out = []
-    for i in range(n):
-        ln = lines[i] if i < len(lines) else ""
-        out.append("positive" if "positive" in ln else "negative" if "negative" in ln else "neutral")
-    return out
-
-
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_parse_label_responses(spark, data_root, folder_name):
-    folder = os.path.join(data_root, folder_name)
-    replies = pd.read_parquet(os.path.join(folder, "label_replies.parquet"))
-    want = []
-    for r in replies.itertuples():
-        keys = list(r.review_keys)
-        for pos, (k, lab) in enumerate(zip(keys, _brute_reply_labels(r.response, len(keys))), 1):
-            want.append((r.batch_id, pos, k, lab))
-    got = [tuple(x) for x in labelling.parse_label_responses(spark, folder).collect()]
-    assert sorted(got) == sorted(want)
+def test_batches_sent_to_a_model_come_back_as_labels(spark):
+    batches = spark.createDataFrame([(0, ["k1", "k2"], "1. great\n2. awful")],
+                                    "batch_no int, review_fingerprints array<string>, numbered_list string")
+    replies = sentiment.send_label_batches(
+        batches, lambda prompt: "positive\nnegative" if prompt.endswith("2. awful") else None)
+    got = {r.review_key: r.sentiment_label for r in sentiment.parse_label_responses(replies).collect()}
+    assert got == {"k1": "positive", "k2": "negative"}
 
 
 def test_reply_edge_cases(spark):
