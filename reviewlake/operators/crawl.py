@@ -1,10 +1,12 @@
 """Marketplace payloads: search hits, review rows and crawl checkpoints.
 
 Fetched response bodies are parsed with ``from_json`` against declared
-schemas, entirely in the JVM.  A body that is not a JSON document (HTML,
-truncated text, an error page) lands in the corrupt-record field and yields
-nothing.  Blocked searches that returned HTML are mined with
-``regexp_extract_all``.
+schemas, entirely in the JVM.  A body that is not one JSON value (HTML,
+truncated text, text after the value) yields nothing.  In a valid body each
+field is read on its own: numbers are read as text and cast, so a rating sent
+as ``"5"`` or ``5.0`` counts and an unreadable one takes the field's default
+without losing its review.  Blocked searches that returned HTML are mined
+with ``regexp_extract_all``.
 """
 
 from __future__ import annotations
@@ -17,9 +19,8 @@ from pyspark.sql import types as T
 
 from reviewlake.functions.text import strip_whitespace
 
-S, L = T.StringType(), T.LongType()
-CORRUPT = "_corrupt_record"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+S = T.StringType()
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _struct(*fields):
@@ -28,17 +29,14 @@ def _struct(*fields):
 
 _HIT_FIELDS = (("itemid", S), ("shopid", S), ("name", S))
 SHOPEE_HIT = _struct(*_HIT_FIELDS, ("item_basic", _struct(*_HIT_FIELDS)))
-SHOPEE_SEARCH_BODY = _struct(("data", _struct(("items", T.ArrayType(SHOPEE_HIT)))),
-                             ("items", T.ArrayType(SHOPEE_HIT)), (CORRUPT, S))
-SHOPEE_REVIEWS_BODY = _struct(
-    ("data", _struct(("ratings", T.ArrayType(_struct(
-        ("comment", S), ("rating_star", L), ("liked_count", L), ("author_username", S),
-        ("ctime", L)))))),
-    (CORRUPT, S))
-LAZADA_REVIEWS_BODY = _struct(
-    ("model", _struct(("items", T.ArrayType(_struct(
-        ("reviewContent", S), ("rating", L), ("buyerName", S)))))),
-    (CORRUPT, S))
+# Bodies are read down to their lists; each element stays JSON text and is
+# parsed on its own, so one odd element never costs the others.
+SHOPEE_SEARCH_BODY = _struct(("data", _struct(("items", T.ArrayType(S)))), ("items", T.ArrayType(S)))
+SHOPEE_REVIEWS_BODY = _struct(("data", _struct(("ratings", T.ArrayType(S)))))
+SHOPEE_REVIEW = _struct(("comment", S), ("rating_star", S), ("liked_count", S), ("author_username", S), ("ctime", S))
+LAZADA_REVIEWS_BODY = _struct(("model", _struct(("items", T.ArrayType(S)))))
+LAZADA_REVIEW = _struct(("reviewContent", S), ("rating", S), ("buyerName", S))
+
 
 def ntz_literal(value) -> Column:
     """A zone-less timestamp literal from a datetime, date or text."""
@@ -62,32 +60,44 @@ def payloads_of(payloads: DataFrame, platform: str, kind: str, status: int | Non
     return payloads.where(cond)
 
 
-def parse_json_body(body: Column, schema: T.StructType) -> Column:
+def parse_json(body: Column, schema: T.StructType) -> Column:
     return F.from_json(body, schema, JSON_OPTIONS)
 
 
-def is_json_document(body: Column, schema: T.StructType = SHOPEE_SEARCH_BODY) -> Column:
-    """True when the body parses as one JSON object."""
-    return parse_json_body(body, schema)[CORRUPT].isNull()
+def is_json(body: Column) -> Column:
+    """True when the body is exactly one JSON value, of any kind.
 
+    The body becomes the first element of an array whose second element is a
+    marker; only a single complete value leaves the array with those two.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit(', "end"]')), T.ArrayType(S), JSON_OPTIONS)
+    return F.coalesce((F.size(wrapped) == 2) & (F.try_element_at(wrapped, F.lit(2)) == "end"), F.lit(False))
 
-def parse_shopee_search(payloads: DataFrame) -> DataFrame:
-    """Hits of Shopee searches answered with JSON (status 200)."""
-    src = payloads_of(payloads, "shopee", "search")
-    j = parse_json_body(F.col("body"), SHOPEE_SEARCH_BODY)
-    parsed = src.select("payload_id", "brand", j.alias("j"))
+
+def whole_number(text: Column, kind: str) -> Column:
+    """The number a JSON value spells, without its fraction; null if it spells none."""
+    return F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint")).try_cast(kind)
+
+
+# What later steps need to know of the payload a hit came from.
+ORIGIN = ["payload_id", "brand", "platform", "fetched_at"]
+
+
+def _shopee_json_hits(payloads: DataFrame) -> DataFrame:
+    src = payloads_of(payloads, "shopee", "search").where(is_json(F.col("body")))
+    parsed = src.select(*ORIGIN, parse_json(F.col("body"), SHOPEE_SEARCH_BODY).alias("j"))
     data_items = F.col("j.data.items")
     hits = F.when(F.coalesce(F.size(data_items) > 0, F.lit(False)), data_items).otherwise(
-        F.coalesce(F.col("j.items"), F.array().cast(T.ArrayType(SHOPEE_HIT))))
-    exploded = parsed.where(F.col(f"j.{CORRUPT}").isNull()).select(
-        "payload_id", "brand", F.posexplode(hits).alias("_pos", "hit"))
+        F.coalesce(F.col("j.items"), F.array().cast(T.ArrayType(S))))
+    exploded = parsed.select(*ORIGIN, F.posexplode(hits).alias("_pos", "_hit")).withColumn(
+        "hit", parse_json(F.col("_hit"), SHOPEE_HIT))
     basic = F.col("hit.item_basic")
 
     def field(name):
         return F.when(basic.isNotNull(), basic[name]).otherwise(F.col("hit")[name])
 
     return exploded.select(
-        "payload_id", "brand", (F.col("_pos") + 1).cast("int").alias("position"),
+        *ORIGIN, (F.col("_pos") + 1).cast("int").alias("position"),
         field("itemid").alias("item_id"), field("shopid").alias("shop_id"),
         field("name").alias("product_name"))
 
@@ -100,35 +110,46 @@ def _pair_positions(df: DataFrame, left: Column, right: Column) -> DataFrame:
     ).withColumn("_right_k", F.element_at(F.col("_right"), (F.col("_pos") + 1).cast("int")))
 
 
-def extract_shopee_html(payloads: DataFrame) -> DataFrame:
-    """Item and shop ids recovered from blocked (HTML) Shopee searches."""
+def parse_shopee_search(payloads: DataFrame) -> DataFrame:
+    """Hits of Shopee searches answered with JSON (status 200)."""
+    return _shopee_json_hits(payloads).drop("platform", "fetched_at")
+
+
+def _shopee_html_hits(payloads: DataFrame) -> DataFrame:
     src = payloads_of(payloads, "shopee", "search", 403)
     ids = F.regexp_extract_all(F.col("body"), F.lit(SHOPEE_ITEMID), 1)
     shops = F.regexp_extract_all(F.col("body"), F.lit(SHOPEE_SHOPID), 1)
-    paired = _pair_positions(src.select("payload_id", "brand", "body"), ids, shops)
+    paired = _pair_positions(src.select(*ORIGIN, "body"), ids, shops)
     return paired.select(
-        "payload_id", "brand", (F.col("_pos") + 1).cast("int").alias("position"),
+        *ORIGIN, (F.col("_pos") + 1).cast("int").alias("position"),
         F.col("_left").alias("item_id"), F.col("_right_k").alias("shop_id"),
         F.concat(F.col("brand"), F.lit(" Product "), F.col("_left")).alias("product_name"))
 
 
-def extract_lazada_products(payloads: DataFrame) -> DataFrame:
-    """Item ids paired with names, in order of appearance, from Lazada searches."""
+def extract_shopee_html(payloads: DataFrame) -> DataFrame:
+    """Item and shop ids recovered from blocked (HTML) Shopee searches."""
+    return _shopee_html_hits(payloads).drop("platform", "fetched_at")
+
+
+def _lazada_hits(payloads: DataFrame) -> DataFrame:
     src = payloads_of(payloads, "lazada", "search")
     ids = F.regexp_extract_all(F.col("body"), F.lit(LAZADA_ITEMID), 1)
     names = F.regexp_extract_all(F.col("body"), F.lit(LAZADA_NAME), 1)
-    paired = _pair_positions(src.select("payload_id", "brand", "body"), ids, names)
+    paired = _pair_positions(src.select(*ORIGIN, "body"), ids, names)
     return paired.select(
-        "payload_id", "brand", (F.col("_pos") + 1).cast("int").alias("position"),
+        *ORIGIN, (F.col("_pos") + 1).cast("int").alias("position"),
         F.col("_left").alias("item_id"), F.col("_right_k").alias("product_name"))
 
 
+def extract_lazada_products(payloads: DataFrame) -> DataFrame:
+    """Item ids paired with names, in order of appearance, from Lazada searches."""
+    return _lazada_hits(payloads).drop("platform", "fetched_at")
+
+
 def search_hits(payloads: DataFrame) -> DataFrame:
     """All search hits of both marketplaces with their payload's platform and time."""
-    shopee = parse_shopee_search(payloads).unionByName(extract_shopee_html(payloads))
-    hits = shopee.drop("shop_id").unionByName(extract_lazada_products(payloads))
-    meta = payloads.select("payload_id", "platform", "fetched_at")
-    return hits.join(meta, "payload_id")
+    shopee = _shopee_json_hits(payloads).unionByName(_shopee_html_hits(payloads))
+    return shopee.drop("shop_id").unionByName(_lazada_hits(payloads))
 
 
 def top_products_per_brand(payloads: DataFrame, n: int = 10) -> DataFrame:
@@ -160,21 +181,22 @@ def collect_shopee_reviews(payloads: DataFrame) -> DataFrame:
     Besides the raw columns, ``payload_id``, ``payload_item_id`` and
     ``fetched_at`` say which fetch produced each row.
     """
-    src = payloads_of(payloads, "shopee", "reviews")
-    j = parse_json_body(F.col("body"), SHOPEE_REVIEWS_BODY)
+    src = payloads_of(payloads, "shopee", "reviews").where(is_json(F.col("body")))
+    j = parse_json(F.col("body"), SHOPEE_REVIEWS_BODY)
     rows = (src.select("payload_id", "brand", "item_id", "product_name", "fetched_at", j.alias("j"))
-            .where(F.col(f"j.{CORRUPT}").isNull())
-            .select("*", F.explode(F.col("j.data.ratings")).alias("r"))
+            .select("*", F.explode(F.col("j.data.ratings")).alias("_r"))
+            .withColumn("r", parse_json(F.col("_r"), SHOPEE_REVIEW))
             .where(F.col("r.comment").isNotNull() & (F.col("r.comment") != F.lit(""))))
-    review_time = F.coalesce(F.timestamp_add("SECOND", F.col("r.ctime"), ntz_literal("1970-01-01 00:00:00")), F.col("fetched_at"))
+    review_time = F.coalesce(F.timestamp_add(
+        "SECOND", whole_number(F.col("r.ctime"), "bigint"), ntz_literal("1970-01-01 00:00:00")), F.col("fetched_at"))
     return rows.select(
         F.lit("shopee").alias("platform"), "brand",
         F.col("item_id").try_cast("bigint").alias("item_id"), "product_name",
         F.lit("").alias("skin_type"),
-        F.coalesce(F.col("r.liked_count"), F.lit(0)).cast("int").alias("total_like"),
+        F.coalesce(whole_number(F.col("r.liked_count"), "int"), F.lit(0)).alias("total_like"),
         F.lit("").alias("formula"), F.lit("").alias("time_delivery"), F.lit("").alias("price"),
         F.lit("No").alias("flash_sale"),
-        F.coalesce(F.col("r.rating_star"), F.lit(0)).cast("int").alias("rating"),
+        F.coalesce(whole_number(F.col("r.rating_star"), "int"), F.lit(0)).alias("rating"),
         F.col("r.comment").alias("comment"),
         F.coalesce(F.col("r.author_username"), F.lit("anon")).alias("reviewer_name"),
         review_time.alias("review_time"), F.to_date("fetched_at").alias("ingest_date"),
@@ -188,16 +210,16 @@ def collect_lazada_reviews(payloads: DataFrame) -> DataFrame:
     is the fetch time plus that number in milliseconds, so two reviews of
     one page never share a natural key.
     """
-    src = payloads_of(payloads, "lazada", "reviews")
-    j = parse_json_body(F.col("body"), LAZADA_REVIEWS_BODY)
+    src = payloads_of(payloads, "lazada", "reviews").where(is_json(F.col("body")))
+    j = parse_json(F.col("body"), LAZADA_REVIEWS_BODY)
     rows = (src.select("payload_id", "brand", "item_id", "product_name", "fetched_at", j.alias("j"))
-            .where(F.col(f"j.{CORRUPT}").isNull())
-            .select("*", F.posexplode(F.col("j.model.items")).alias("_n", "r"))
+            .select("*", F.posexplode(F.col("j.model.items")).alias("_n", "_r"))
+            .withColumn("r", parse_json(F.col("_r"), LAZADA_REVIEW))
             .withColumn("_comment", strip_whitespace(F.col("r.reviewContent")))
             .where(F.col("_comment").isNotNull() & (F.col("_comment") != F.lit(""))))
     return rows.select(
         F.lit("lazada").alias("platform"), "item_id", "product_name",
-        F.coalesce(F.col("r.rating"), F.lit(0)).cast("int").alias("rating"),
+        F.coalesce(whole_number(F.col("r.rating"), "int"), F.lit(0)).alias("rating"),
         F.col("_comment").alias("comment"),
         F.coalesce(F.col("r.buyerName"), F.lit("anon")).alias("reviewer_name"),
         F.lit(0).alias("helpful_count"),
@@ -234,7 +256,7 @@ def crawl_yield_by_brand(payloads: DataFrame, candidates: DataFrame,
     status_ok = F.col("status") == 200
     parsed_kind = (F.col("kind") == "reviews") | (
         (F.col("kind") == "search") & (F.col("platform") == "shopee"))
-    malformed = status_ok & parsed_kind & ~is_json_document(F.col("body"))
+    malformed = status_ok & parsed_kind & ~is_json(F.col("body"))
     fetches = payloads.groupBy("platform", "brand").agg(
         F.count_if(F.col("kind") == "search").alias("search_payloads"),
         F.count_if(F.col("kind") == "reviews").alias("review_payloads"),

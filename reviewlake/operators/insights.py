@@ -58,34 +58,38 @@ def delivery_vs_sentiment(fact: DataFrame, dim: DataFrame) -> DataFrame:
 
 def price_value(price: Column) -> Column:
     """The number formed by the digits of a price text ('₫245.000' -> 245000)."""
-    digits = F.regexp_replace(price, "[^0-9]", "")
-    return F.when(F.length(digits) > 0, digits.try_cast(DEC))
+    return F.regexp_replace(price, "[^0-9]", "").try_cast("double")
 
 
 def flash_sale_effect(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Per brand and flash-sale flag: rating, positive share, price spread.
 
-    Prices are integers, so count, sum and sum of squares are exact partial
-    sums; the sample variance is formed from them once at the end.
+    Reviews are first counted per product, flag and price text, so the join
+    to the dimension and the price statistics see counts, never reviews.  A
+    price may have any number of digits: the spread is the weighted squared
+    distance from the group's mean, in doubles, which neither overflows nor
+    cancels as a difference of two large sums would.
     """
-    p = price_value(F.col("price"))
     parts = (fact.where(F.col("product_key").isNotNull())
-                 .groupBy("product_key", "flash_sale")
+                 .groupBy("product_key", "flash_sale", price_value(F.col("price")).alias("p"))
                  .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("long")).alias("r"),
-                      F.count_if(F.col("sentiment_label") == F.lit("positive")).alias("pos"),
-                      F.count(p).alias("pn"), F.sum(p).alias("ps"), F.sum(p * p).alias("pss")))
-    g = (with_product(parts, dim, ["brand"]).groupBy("brand", "flash_sale")
-         .agg(*[F.sum(c).alias(c) for c in ("n", "r", "pos", "pn", "ps", "pss")]))
-    pn = F.col("pn").cast(DEC)
-    var_num = (pn * F.col("pss").cast(DEC) - F.col("ps").cast(DEC) * F.col("ps").cast(DEC))
-    variance = F.when(F.col("pn") >= 2,
-                      var_num.cast("double") / (pn * (pn - 1)).cast("double"))
-    return g.select(
+                      F.count_if(F.col("sentiment_label") == F.lit("positive")).alias("pos")))
+    by = ["brand", "flash_sale"]
+    prices = (with_product(parts, dim, ["brand"]).groupBy(*by, "p")
+              .agg(*[F.sum(c).alias(c) for c in ("n", "r", "pos")]))
+    priced = F.when(F.col("p").isNotNull(), F.col("n"))
+    g = prices.groupBy(*by).agg(*[F.sum(c).alias(c) for c in ("n", "r", "pos")],
+                                F.sum(priced).alias("pn"), F.sum(F.col("p") * F.col("n")).alias("ps"))
+    g = g.withColumn("avg_price", F.col("ps") / F.col("pn"))
+    means = g.select(F.col("brand").alias("_b"), F.col("flash_sale").alias("_f"), "avg_price")
+    spread = (prices.join(means, F.col("brand").eqNullSafe(F.col("_b")) & F.col("flash_sale").eqNullSafe(F.col("_f")))
+              .groupBy("_b", "_f").agg(F.sum(F.col("n") * F.pow(F.col("p") - F.col("avg_price"), F.lit(2))).alias("_sq")))
+    out = g.join(spread, F.col("brand").eqNullSafe(F.col("_b")) & F.col("flash_sale").eqNullSafe(F.col("_f")))
+    return out.select(
         "brand", "flash_sale", F.col("n").alias("review_count"),
         mean(F.col("r"), F.col("n"), 2).alias("avg_rating"),
-        pct(F.col("pos"), F.col("n")).alias("positive_pct"),
-        F.when(F.col("pn") > 0, F.col("ps").cast("double") / F.col("pn")).alias("avg_price"),
-        variance.alias("price_variance"))
+        pct(F.col("pos"), F.col("n")).alias("positive_pct"), "avg_price",
+        F.when(F.col("pn") >= 2, F.col("_sq") / (F.col("pn") - 1)).alias("price_variance"))
 
 
 def counterfeit_alerts(fact: DataFrame, dim: DataFrame, threshold: int = 1) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlake.operators import clean, crawl, dedup, marts, warehouse
+from reviewlake.operators import checks, clean, crawl, dedup, insights, marts, warehouse
 from reviewlake.schemas import ALIGNED, LAZADA_RAW, SHOPEE_RAW, STAGING
 from reviewlake.sources import lake as sinks
 from reviewlake.sources.lake import Lake
@@ -177,3 +177,19 @@ def test_archive_moves_rows_out_of_staging(spark, sf001, scratch):
     both = loads.read_staging_and_archive(spark, lk)
     assert both.count() == original.count()
     assert loads.read_staging(spark, lk).count() == original.count()
+
+
+def test_price_spread_of_very_long_prices(spark):
+    fact = spark.createDataFrame(
+        [("k", "No", 5, "positive", price) for price in ("9" * 20, "9" * 20, "1" + "0" * 20, None, "free")],
+        "product_key string, flash_sale string, rating int, sentiment_label string, price string")
+    dim = spark.createDataFrame([("k", None)], "product_key string, brand string")
+    row = insights.flash_sale_effect(fact, dim).first()
+    assert row.review_count == 5 and row.avg_price == pytest.approx(1e20) and row.price_variance < 1e10
+
+
+def test_fact_row_without_product_is_reported(spark):
+    fact = spark.createDataFrame([("r1", "p1"), ("r2", "gone"), ("r3", None)], "review_key string, product_key string")
+    dim = spark.createDataFrame([("p1",)], "product_key string")
+    assert "gone" in str(checks.check_relationships(fact, dim).collect())
+    assert checks.check_relationships(fact.where("review_key = 'r1'"), dim).isEmpty()
