@@ -1,11 +1,11 @@
 r"""License detection with ordered signature rules.
 
 A text is reduced to lower-case words joined by single spaces, so that
-punctuation and line breaks don't matter.  Texts without any gate word skip the
-rules; for the others, a rule runs only if the text holds its keyword.  Every
-match is an interval of words.  Matches are taken by priority, then longest
-first, and one that lies inside an interval already taken is suppressed: the
-``GPL`` within ``LGPL version 3``'s notice, say, isn't reported again.
+punctuation and line breaks don't matter.  A rule runs only if the text holds
+its keyword, the beginning of a word that every match of the rule contains.
+Every match is an interval of words.  Matches are taken by priority, then
+longest first, and one that lies inside an interval already taken is suppressed:
+the ``GPL`` within ``LGPL version 3``'s notice, say, isn't reported again.
 
 Rules come from two sources: signatures written out below, and the licenses'
 names combined with the ways in which texts refer to a license.
@@ -26,9 +26,6 @@ WORDS_ONLY = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in bytes(range
 #: Places of these phrases are always counted and always give their label.
 BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-GATES = ("license", "licensed", "licence", "licences", "licenses", "spdx", "cc", "cc0", "copyright",
-         "permission", "gnu", "gpl", "unlicense", "copyleft", "redistribution")
-
 #: Label, keyword, and the license's name as it reads after reduction to words.
 NAMES = (
     ("mit", "mit", r"(?:the )?mit(?: expat)?"),
@@ -40,7 +37,8 @@ NAMES = (
     ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|(?:simplified|freebsd|2 clause) bsd)"),
     ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|(?:new|revised|modified|3 clause) bsd)"),
     ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|(?:original|4 clause) bsd)"),
-    ("0bsd", "0bsd", r"(?:0bsd|zero clause bsd)"),
+    ("0bsd", "0bsd", r"0bsd"),
+    ("0bsd", "zero", r"zero clause bsd"),
     ("gpl-2", "gpl", r"(?:gnu )?gpl(?: version)? ?(?:v2|2)(?: 0)?(?: only| or later)?"),
     ("gpl-2", "gnu", r"gnu general public license(?: as published by the free software foundation)?(?: either)? (?:version|v) ?2"),
     ("gpl-3", "gpl", r"(?:gnu )?gpl(?: version)? ?(?:v3|3)(?: 0)?(?: only| or later)?"),
@@ -102,9 +100,9 @@ FORMS = (
 SIGNATURES = (
     ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("isc", "permission", r"permission to use copy modify and or distribute this software for any purpose with or without fee"),
-    ("bsd-3-clause", "redistribution", r"neither the name of [^ ]+(?: [^ ]+){0,8} may be used to endorse or promote products"),
+    ("bsd-3-clause", "endorse", r"neither the name of [^ ]+(?: [^ ]+){0,8} may be used to endorse or promote products"),
     ("bsd-2-clause", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
-    ("apache-2", "apache", r"you may not use this file except in compliance with the license"),
+    ("apache-2", "apache", r"apache license(?: version)? 2 0 the license you may not use this file except in compliance with the license"),
     ("apache-2", "apache", r"apache org licenses license 2 0"),
     ("gpl-3", "gnu", r"gnu general public license as published by the free software foundation either version 3"),
     ("gpl-2", "gnu", r"gnu general public license as published by the free software foundation either version 2"),
@@ -134,7 +132,7 @@ class Rule(NamedTuple):
 def build_rules() -> list[Rule]:
     """All rules, first priority first; a match begins and ends at word borders."""
     def rule(label, keyword, priority, confidence, pattern):
-        return Rule(label, f" {keyword} ".encode(), priority, confidence,
+        return Rule(label, f" {keyword}".encode(), priority, confidence,
                     re.compile(f" {pattern}(?= )".encode()))
 
     rules = [rule(label, keyword, 0, 1.0, text) for label, keyword, text in SIGNATURES]
@@ -156,10 +154,8 @@ def reduce_to_words(text: str | None) -> tuple[bytes, int]:
     return b" %b " % b" ".join(words), len(words)
 
 
-def detect(words: bytes, rules: list[Rule], gates: list[bytes]) -> list[Detection]:
+def detect(words: bytes, rules: list[Rule]) -> list[Detection]:
     """Detections that no interval taken earlier contains, in the order taken."""
-    if not any(g in words for g in gates):
-        return []
     present = {k for k in {r.keyword for r in rules} if k in words}
     found = [(r.priority, m.start() - m.end(), m.start(), m.end(), r)
              for r in rules if r.keyword in present for m in r.pattern.finditer(words)]
@@ -193,7 +189,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = BASE_PHRASES) -> Da
     each for itself; an empty table gives an empty result.
     """
     def run(batches):
-        rules, gates = build_rules(), [f" {g} ".encode() for g in GATES]
+        rules = build_rules()
         for b in batches:
             rows = []
             for doc_id, text in zip(b.column("doc_id").to_pylist(), b.column("text")):
@@ -201,7 +197,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = BASE_PHRASES) -> Da
                 rows.append({"doc_id": doc_id, "n_words": n,
                              "base": [{"label": label, "first_word": w} for phrase, label in phrases.items()
                                       for w in phrase_places(words, phrase)],
-                             "detections": [d._asdict() for d in detect(words, rules, gates)]})
+                             "detections": [d._asdict() for d in detect(words, rules)]})
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     schema = pa.schema([

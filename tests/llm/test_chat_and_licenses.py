@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from reviewlake.llm.chat import (CONTROL, chat_template, conversation_digests, escape, format_conversations,
                                  read_back, render, unescape)
-from reviewlake.llm.licenses import license_report, scan_licenses
+from reviewlake.llm.licenses import build_rules, detect, license_report, scan_licenses
 
 texts = st.lists(st.sampled_from([*CONTROL, "<", "\\", "[", "|im_end|>", "\n", "a", "é"]), max_size=8).map("".join)
 
@@ -42,13 +42,23 @@ def test_odd_conversations(spark):
 
 @pytest.mark.parametrize("text,labels", [
     ("Released under the MIT License.", "mit"), ("SPDX-License-Identifier: GPL-3.0-only", "gpl-3"),
-    ("CC BY-NC-SA 4.0 license", "cc-by-nc,cc-by-nc-sa"), ("Lizenz? permit me", ""), (None, "")])
+    ("CC BY-NC-SA 4.0 license", "cc-by-nc,cc-by-nc-sa"), ("Lizenz? permit me", ""), (None, ""),
+    ("All rights reserved.", "all-rights-reserved"), ("released under Apache 2.0", "apache-2"),
+    ("available under LGPL 2.1", "lgpl-2.1"), ("licenced under MIT", "mit"), ("distributed under GPLv2", "gpl-2")])
 def test_license_labels(spark, text, labels):
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     r = license_report(scan_licenses(docs)).first()
     assert r.labels == labels and (r.score > 0) == bool(labels)
 
 
+@settings(max_examples=5, deadline=None)
+@given(st.data())
+def test_every_license_rule_fires_on_its_match_alone(data):
+    for rule in build_rules():
+        match = data.draw(st.from_regex(rule.pattern.pattern.replace(b"(?= )", b" "), fullmatch=True))
+        assert rule.label in {d.label for d in detect(match, [rule])}, match
+
+
 def test_license_places_in_odd_documents(odd_docs, no_docs):
     rows = {r.doc_id: r for r in license_report(scan_licenses(odd_docs)).collect()}
     assert len(rows) == odd_docs.count() and rows[9].n_words == 30_001 and rows[3].n_words == 0
