@@ -16,8 +16,9 @@ have to be sorted for that; parsing makes it a matter of phrases:
 
 Hashes and positions travel as packed columns, and each task drops what it can
 decide alone before it sends anything: however common a passage is, a task
-sends it once.  Four hashes, 96 bits together, stand for a phrase or string: of
-the trigger, of the bytes before and after it, and of the whole.
+sends it once.  Four hashes stand for a phrase or string: of the trigger, of the
+bytes before and after it, and of the whole.  The last has 64 bits, as it alone
+tells apart the many texts that may follow one widely shared passage.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ BASE = 0xD6E8FEB86659FD93
 #: Bytes parsed at once, and phrases a task gathers before it compares and sends them.
 PARSED_TOGETHER, SENT_TOGETHER = 1 << 19, 1 << 20
 BYTES_PER_PART, BYTES_PER_BUCKET = 12 << 20, 6 << 20
-FIELDS = (("trigger", "<u4"), ("content", "<u4"), ("left", "<u2"), ("right", "<u2"),
+FIELDS = (("trigger", "<u4"), ("content", "<u8"), ("left", "<u2"), ("right", "<u2"),
           ("doc", "<i8"), ("start", "<u4"), ("count", "<u4"))
 PLACES = FIELDS[4:]
 #: Side hashes: no string of the phrase reaches that far; the trigger occurs more than once.
@@ -135,7 +136,7 @@ class Parsed:
             return np.where(repeated, REPEATED, np.where(exists, code, SHORT))
 
         text = np.searchsorted(self.offsets, first, side="right") - 1
-        return {"trigger": (trigger * MULTIPLIERS[1]) >> np.uint64(32), "content": content >> np.uint64(32),
+        return {"trigger": (trigger * MULTIPLIERS[1]) >> np.uint64(32), "content": content,
                 "left": side(at - GRAM, at - GRAM >= first), "right": side(at + GRAM, at + GRAM <= end),
                 "doc": docs[text], "start": first - self.offsets[text], "count": count}
 
@@ -151,9 +152,9 @@ def compare(r: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     if not n:
         return later, contested
     trigger, left, right = (r[k].astype(np.uint64) for k in ("trigger", "left", "right"))
-    whole, sides = trigger << np.uint64(32) | r["content"].astype(np.uint64), left << np.uint64(16) | right
-    order = np.lexsort((sides, whole))
-    new = np.append(True, (np.diff(whole[order]) != 0) | (np.diff(sides[order]) != 0))
+    content, around = r["content"], trigger << np.uint64(32) | left << np.uint64(16) | right
+    order = np.lexsort((around, content))
+    new = np.append(True, (np.diff(content[order]) != 0) | (np.diff(around[order]) != 0))
     phrase, heads = np.cumsum(new) - 1, order[new]
     doc = r["doc"][order]
     first = np.minimum.reduceat(doc, np.flatnonzero(new))[phrase]

@@ -101,3 +101,9 @@ def test_repeats_match_brute_force(spark, odd_docs):
         assert bytes(r.kept) == bytes(c for c, g in zip(raw, gone) if not g)
         assert (r.n_bytes, r.n_removed, r.n_spans) == (len(raw), sum(gone), sum(map(bool, bytes(gone).split(b"\0"))))
     assert not found
+
+
+def test_different_endings_of_one_passage_are_no_repeats(spark):
+    passage = "Forty-three characters that many texts share"[:43]
+    texts = spark.range(300_000).selectExpr("id doc_id", f"concat('{passage}', lpad(id * 33, 7, '0')) text")
+    assert remove_repeats(texts).where("n_removed > 0").count() == 0
