@@ -19,6 +19,10 @@ decide alone before it sends anything: however common a passage is, a task
 sends it once.  Four hashes stand for a phrase or string: of the trigger, of the
 bytes before and after it, and of the whole.  The last has 64 bits, as it alone
 tells apart the many texts that may follow one widely shared passage.
+
+Places belong to a row; the doc_id only says which document is earlier.  A row is
+known by its doc_id if all have their own, which packs best, and otherwise by a
+hash of doc_id and text.
 """
 
 from __future__ import annotations
@@ -38,8 +42,8 @@ BASE = 0xD6E8FEB86659FD93
 PARSED_TOGETHER, SENT_TOGETHER = 1 << 19, 1 << 20
 BYTES_PER_PART, BYTES_PER_BUCKET = 12 << 20, 6 << 20
 FIELDS = (("trigger", "<u4"), ("content", "<u8"), ("left", "<u2"), ("right", "<u2"),
-          ("doc", "<i8"), ("start", "<u4"), ("count", "<u4"))
-PLACES = FIELDS[4:]
+          ("doc", "<i8"), ("row", "<i8"), ("start", "<u4"), ("count", "<u4"))
+PLACES = FIELDS[5:]
 #: Side hashes: no string of the phrase reaches that far; the trigger occurs more than once.
 SHORT, REPEATED = 0, 0xFFFF
 MESSAGE = "to int, kind string, records binary"
@@ -121,7 +125,7 @@ class Parsed:
         count = np.diff(np.append(first, self.strings))
         return first[w[first]], count[w[first]]
 
-    def records(self, first: np.ndarray, count, docs: np.ndarray) -> dict[str, np.ndarray]:
+    def records(self, first: np.ndarray, count, docs: np.ndarray, rows: np.ndarray) -> dict[str, np.ndarray]:
         """Hashes and places of the ranges of ``count`` strings from ``first`` on."""
         count = np.broadcast_to(count, first.shape)
         end = first + count + WIDTH - 1 - GRAM
@@ -138,7 +142,7 @@ class Parsed:
         text = np.searchsorted(self.offsets, first, side="right") - 1
         return {"trigger": (trigger * MULTIPLIERS[1]) >> np.uint64(32), "content": content,
                 "left": side(at - GRAM, at - GRAM >= first), "right": side(at + GRAM, at + GRAM <= end),
-                "doc": docs[text], "start": first - self.offsets[text], "count": count}
+                "doc": docs[text], "row": rows[text], "start": first - self.offsets[text], "count": count}
 
 
 def joined(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
@@ -192,7 +196,7 @@ def send(r: dict[str, np.ndarray], parts: int, buckets: int):
     """Repeats found here go on to their documents' part, the others to be compared by trigger."""
     later, _ = compare(r)
     bucket = r["trigger"].astype(np.int64) % buckets
-    yield from messages(r, later, "found", PLACES, r["doc"] % parts)
+    yield from messages(r, later, "found", PLACES, r["row"] % parts)
     yield from messages(r, ~later, "ask", FIELDS, bucket)
 
 
@@ -202,42 +206,51 @@ def decide(received: pa.Table, parts: int) -> pa.Table:
     r = unpack([x for k, x in zip(kinds, raw) if k == "ask"], FIELDS)
     later, contested = compare(r)
     passed = unpack([x for k, x in zip(kinds, raw) if k == "found"], PLACES)
-    return table([*messages(passed, np.ones(len(passed["doc"]), bool), "found", PLACES, passed["doc"] % parts),
-                  *messages(r, later, "found", PLACES, r["doc"] % parts),
-                  *messages(r, contested, "contested", PLACES, r["doc"] % parts)])
+    return table([*messages(passed, np.ones(len(passed["row"]), bool), "found", PLACES, passed["row"] % parts),
+                  *messages(r, later, "found", PLACES, r["row"] % parts),
+                  *messages(r, contested, "contested", PLACES, r["row"] % parts)])
 
 
-def texts_of(t: pa.Table) -> tuple[np.ndarray, list[bytes]]:
-    return (t.column("doc_id").to_numpy().astype(np.int64),
+def texts_of(t: pa.Table) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Ids, a missing one as the largest, rows and texts."""
+    return (t.column("doc_id").fill_null(LAST_ID).to_numpy(), t.column("row").to_numpy(),
             [x or b"" for x in t.column("text").to_pylist()])
 
 
-def in_groups(docs: np.ndarray, texts: list[bytes]):
+def places_of(t: pa.Table) -> dict[str, np.ndarray]:
+    """The places received, ordered by row; those that equal rows have in common only once."""
+    places = unpack(t.column("records").to_pylist(), PLACES)
+    order = np.lexsort((places["count"], places["start"], places["row"]))
+    places = {k: v[order] for k, v in places.items()}
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([v[1:] != v[:-1] for v in places.values()], axis=0)
+    return {k: v[new] for k, v in places.items()}
+
+
+def in_groups(docs: np.ndarray, rows: np.ndarray, texts: list[bytes]):
     """Documents a few at a time, so that the arrays of a parse stay small."""
     at = size = 0
     for n, t in enumerate(texts):
         size += len(t)
         if size >= PARSED_TOGETHER or n == len(texts) - 1:
-            yield docs[at:n + 1], texts[at:n + 1]
+            yield docs[at:n + 1], rows[at:n + 1], texts[at:n + 1]
             at, size = n + 1, 0
 
 
 def strings_of(texts: pa.Table, contested: pa.Table, parts: int, buckets: int) -> pa.Table:
     """Ask about every single string of the contested phrases of one part's documents."""
-    places = unpack(contested.column("records").to_pylist(), PLACES)
-    order = np.argsort(places["doc"], kind="stable")
-    places = {k: v[order] for k, v in places.items()}
-    found = []
-    for docs, some in in_groups(*texts_of(texts)):
+    places, found = places_of(contested), []
+    docs, rows, all_texts = texts_of(texts)
+    _, distinct = np.unique(rows, return_index=True)
+    for docs, rows, some in in_groups(docs[distinct], rows[distinct], [all_texts[n] for n in distinct]):
         parsed, first = Parsed(some), []
-        for doc, offset, text in zip(docs, parsed.offsets, some):
-            a, z = np.searchsorted(places["doc"], [doc, doc + 1] if doc < LAST_ID else [doc, doc], side="left")
-            z = len(places["doc"]) if doc == LAST_ID else z
+        for row, offset, text in zip(rows, parsed.offsets, some):
+            a, z = (np.searchsorted(places["row"], row, side=side) for side in ("left", "right"))
             count, start = places["count"][a:z].astype(np.int64), places["start"][a:z].astype(np.int64)
             every = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
             first.append(every[every <= len(text) - WIDTH] + offset)
         if parsed.strings and len(first := np.concatenate(first)):
-            found.append(parsed.records(first, 1, docs))
+            found.append(parsed.records(first, 1, docs, rows))
     return table(send(joined(found), parts, buckets) if found else [])
 
 
@@ -246,12 +259,10 @@ KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 def cut_out(texts: pa.Table, found: pa.Table) -> pa.Table:
     """One part's documents without the strings found to be repeats."""
-    places = unpack(found.column("records").to_pylist(), PLACES)
-    order = np.argsort(places["doc"], kind="stable")
-    doc, start, count = (places[k][order].astype(np.int64) for k in ("doc", "start", "count"))
+    row, start, count = (v.astype(np.int64) for v in places_of(found).values())
     out = {"doc_id": texts.column("doc_id"), "n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
-    for own, text in zip(*texts_of(texts)):
-        a, z = np.searchsorted(doc, own, side="left"), np.searchsorted(doc, own, side="right")
+    for _, own, text in zip(*texts_of(texts)):
+        a, z = np.searchsorted(row, own, side="left"), np.searchsorted(row, own, side="right")
         edges = np.zeros(len(text) + 1, np.int64)
         np.add.at(edges, np.minimum(start[a:z], len(text)), 1)
         np.add.at(edges, np.minimum(start[a:z] + count[a:z] + WIDTH - 1, len(text)), -1)
@@ -272,23 +283,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     - Strings are judged on the input, not on what is left, and never cross documents.
     - A null text counts as empty; texts under ``WIDTH`` bytes stay whole.
-    - Rows that repeat a doc_id count as one document and must have one text;
-      they don't remove each other.  A null doc_id counts as the largest.
+    - Rows that repeat a doc_id don't remove each other, whatever their texts.
+      A null doc_id counts as the largest.
     - An empty table gives no row.
     """
-    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    size, unique = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)),
+                            F.count_distinct(F.col("doc_id").cast("long")) == F.count(F.lit(1))).first()
     parts, buckets = int(size // BYTES_PER_PART) + 1, int(size // BYTES_PER_BUCKET) + 1
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
-    texts = docs.select(F.pmod(doc_id, F.lit(parts)).cast("int").alias("part"), doc_id.alias("doc_id"),
-                        F.col("text").cast("binary").alias("text"))
+    row = F.col("doc_id").cast("long") if unique else F.xxhash64("doc_id", "text")
+    texts = docs.select(F.pmod(row, F.lit(parts)).cast("int").alias("part"), row.alias("row"),
+                        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
 
     def parse(batches):
         waiting, n = [], 0
         for b in batches:
-            for ids, some in in_groups(*texts_of(pa.Table.from_batches([b]))):
+            for ids, rows, some in in_groups(*texts_of(pa.Table.from_batches([b]))):
                 parsed = Parsed(some)
                 if parsed.strings:
-                    waiting.append(parsed.records(*parsed.phrases(), ids))
+                    waiting.append(parsed.records(*parsed.phrases(), ids, rows))
                     n += len(waiting[-1]["doc"])
                 if n >= SENT_TOGETHER:
                     yield from table(send(joined(waiting), parts, buckets)).to_batches()
@@ -304,5 +316,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         lambda t, c: strings_of(t, c, parts, buckets), MESSAGE)
     more = strings.groupBy("to").applyInArrow(lambda t: decide(t, parts), MESSAGE)
     found = answers.unionByName(more).where("kind = 'found'")
-    kept = by_part.cogroup(found.groupBy("to")).applyInArrow(cut_out, KEPT)
-    return kept.withColumn("doc_id", F.when(F.col("doc_id") != LAST_ID, F.col("doc_id")))
+    return by_part.cogroup(found.groupBy("to")).applyInArrow(cut_out, KEPT)

@@ -107,3 +107,13 @@ def test_different_endings_of_one_passage_are_no_repeats(spark):
     passage = "Forty-three characters that many texts share"[:43]
     texts = spark.range(300_000).selectExpr("id doc_id", f"concat('{passage}', lpad(id * 33, 7, '0')) text")
     assert remove_repeats(texts).where("n_removed > 0").count() == 0
+
+
+def test_repeats_are_cut_from_their_own_row_only(spark):
+    passage = "A passage of more than fifty bytes that the first document has, too."
+    clean = ["Nothing in this text stands anywhere else, so all of it has to stay. " + x for x in ("", "And more.")]
+    rows = [(1, passage), (None, passage + "x"), (None, clean[0][::-1]), (7, clean[0]), (7, passage + "y"),
+            (7, passage + "y"), (None, clean[1][::-1].upper()), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(((r.doc_id or 0, bytes(r.kept).decode()) for r in remove_repeats(docs).collect()))
+    assert kept == sorted((i or 0, (t or "").replace(passage, "" if i != 1 else passage)) for i, t in rows)
