@@ -11,45 +11,60 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm import exact_dedup, language, mixing, packing, simhash
-from reviewlake.session import work_path
+from reviewlake.session import checkpointed, work_path
 from reviewlake.sources.tables import read_table
 
 MIX_WEIGHTS = [1, 2, 3]
 
 
-def _only(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is listed; a null id matches a null id."""
-    ids = kept_ids.select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+#: What tells rows apart: the id, null last, and the text's digest.  Rows alike in both are one document.
+KEY_TYPE = "struct<no_id: boolean, id: bigint, digest: binary>"
+
+
+def _key(digest: Column) -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").cast("long").alias("id"),
+                    digest.alias("digest")).cast(KEY_TYPE)
+
+
+def _text_key() -> Column:
+    return _key(F.unhex(F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)))
+
+
+def _one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each value of ``keys``' column ``key``, however often either lists it."""
+    listed = checkpointed(keys.groupBy(F.col("key").alias("_key")).agg(F.count(F.lit(1)).alias("_rows")))
+    kept = docs.withColumn("_key", _text_key()).join(listed, "_key")
+    if not listed.where("_rows > 1").isEmpty():
+        kept = kept.where("_rows = 1").unionByName(kept.where("_rows > 1").dropDuplicates(["_key"]))
+    return kept.select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any text to tell a language from (null, or no letter)."""
-    known = language.identify_languages(docs, language.fit_language_model(docs))
-    return _only(docs, known.where(F.col("lang_pred") != language.UNDETERMINED))
+    return language.with_known_language(docs, language.fit_language_model(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of identical texts: the one with the largest id."""
     index = exact_dedup.DigestIndex(spark, work_path(spark, "digest-index"))
-    return _only(docs, exact_dedup.dedup_batch(docs, index).where("kept"))
+    kept = exact_dedup.dedup_batch(docs, index).where("kept")
+    return _one_row_each(docs, kept.select(_key(F.col("digest")).alias("key")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=2)
-    return _only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    keyed = docs.select(_text_key().alias("doc_id"), "text")
+    groups = simhash.near_duplicate_groups(keyed, shingle_words=3, max_bits=2, id_type=KEY_TYPE)
+    return _one_row_each(docs, groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source gets its share of the words."""
-    copies = mixing.mix(docs, MIX_WEIGHTS).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    mixed = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
+    return mixing.repeat_documents(docs, MIX_WEIGHTS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

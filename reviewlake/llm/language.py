@@ -125,3 +125,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, lang_pred string, score double")
+
+
+def with_known_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The rows of ``docs`` whose text doesn't get ``und``, each judged for itself."""
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        out = []
+        for at in range(0, len(texts), 256):
+            part = texts.slice(at, 256).to_pylist()
+            langs = model.classify(part)[0] if model else [UNDETERMINED] * len(part)
+            out += [lang != UNDETERMINED for lang in langs]
+        return pa.array(out, pa.bool_())
+
+    return docs.where(known("text"))

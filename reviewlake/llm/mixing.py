@@ -97,14 +97,36 @@ def mix(docs: DataFrame, weights: list[int], max_repeats: int = 3) -> DataFrame:
       agree.  Rows that repeat a doc_id are taken or left together.
     - An empty table gives an empty result.
     """
-    rows = checkpointed(docs.select(
-        "doc_id", "source", word_count("text").alias("size"),
-        F.shiftrightunsigned(F.xxhash64("doc_id"), 4).alias("hash")))
+    rows = checkpointed(_sized(docs, "doc_id"))
+    return _with_copies(rows, _plan(rows, weights, max_repeats)).select(
+        "doc_id", "size", "source_size", "target", "copies").withColumn("taken", F.col("copies") * F.col("size"))
+
+
+def repeat_documents(docs: DataFrame, weights: list[int], max_repeats: int = 3) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as ``mix`` says, with the same columns.
+
+    Each row finds its own number of copies from its source's plan, so rows
+    that share a doc_id, or have none, don't multiply each other.
+    """
+    plan = _plan(checkpointed(_sized(docs)), weights, max_repeats)
+    rows = _with_copies(_sized(docs, F.struct(*docs.columns).alias("row")), plan).where("copies > 0")
+    return rows.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
+
+
+def _sized(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    return docs.select(*columns, "source", word_count("text").alias("size"),
+                       F.shiftrightunsigned(F.xxhash64("doc_id"), 4).alias("hash"))
+
+
+def _plan(rows: DataFrame, weights: list[int], max_repeats: int) -> DataFrame:
+    """One row per source: its size and target, whole repeats and hash threshold."""
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    plan = _thresholds(rows.where("size > 0").select("source", "size", "hash"),
+    return _thresholds(rows.where("size > 0").select("source", "size", "hash"),
                        source_targets(sizes, weights, max_repeats))
+
+
+def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     plan = plan.withColumnRenamed("source", "_source")
     copies = F.when(F.col("size") > 0, F.col("repeats") + (F.col("hash") < F.col("threshold")).cast("long"))
-    return rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "size", "source_size", "target", F.coalesce(copies, F.lit(0).cast("long")).alias("copies")
-    ).withColumn("taken", F.col("copies") * F.col("size"))
+    return rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
+        "copies", F.coalesce(copies, F.lit(0).cast("long")))

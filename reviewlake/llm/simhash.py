@@ -53,7 +53,7 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(votes * 2 > n).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+def fingerprints(docs: DataFrame, shingle_words: int = 3, id_type: str = "long") -> DataFrame:
     """(doc_id, fingerprint) of every row; the fingerprint is a signed 64-bit integer."""
     def run(batches):
         for b in batches:
@@ -61,8 +61,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(prints, pa.int64())],
                                              names=["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast(id_type).alias("doc_id"), "text").mapInArrow(
+        run, f"doc_id {id_type}, fingerprint long")
 
 
 class Ring:
@@ -141,16 +141,17 @@ def links(prints: DataFrame, max_bits: int = 2, segments: int = 5, pair_up_to: i
     return pairs.unionByName(stars.where(F.col("src") != F.col("dst"))).distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
+                          id_type: str = "long") -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
     component_id is the smallest doc_id reachable over links, the row's own
     included.  Texts that are null or hold no words have fingerprint 0 and
     link like any other.  Texts with fewer words than a shingle are one
     shingle.  Repeated rows get the same group; columns other than doc_id and
-    text are ignored.
+    text are ignored.  ``id_type`` is doc_id's type, any that has an order.
     """
-    prints = checkpointed(fingerprints(docs, shingle_words))
+    prints = checkpointed(fingerprints(docs, shingle_words, id_type))
     nodes = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     groups = connected_components(nodes.select(F.col("fingerprint").alias("node")),
                                   links(nodes.select("fingerprint"), max_bits))
