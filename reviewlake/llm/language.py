@@ -128,14 +128,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """The rows of ``docs`` whose text doesn't get ``und``, each judged for itself."""
+    """The rows of ``docs`` whose text doesn't get ``und``, each judged for itself.
+
+    Without a model no language can be told, so every text with a letter stays.
+    """
     @F.arrow_udf("boolean")
     def known(texts: pa.Array) -> pa.Array:
         out = []
         for at in range(0, len(texts), 256):
             part = texts.slice(at, 256).to_pylist()
-            langs = model.classify(part)[0] if model else [UNDETERMINED] * len(part)
-            out += [lang != UNDETERMINED for lang in langs]
+            out += [lang != UNDETERMINED for lang in model.classify(part)[0]] if model else [
+                bool(t and LETTER.search(t)) for t in part]
         return pa.array(out, pa.bool_())
 
     return docs.where(known("text"))

@@ -33,3 +33,9 @@ def test_mixing_never_repeats_a_row_more_than_three_times(spark):
     docs = spark.createDataFrame([(i, t, "en", s) for i, t, s in rows], COLUMNS)
     before, after = _counts(docs), _counts(corpus.mix_sources(spark, docs, ""))
     assert after and all(n <= 3 * before[row] for row, n in after.items())
+
+
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(1, RIVER), (None, STONE), (3, None), (4, "12 34 !!"), (5, "")]
+    docs = spark.createDataFrame([(i, t, None, "s") for i, t in rows], COLUMNS)
+    assert _counts(corpus.keep_known_languages(spark, docs, "")) == Counter(rows[:2])
