@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import exact_dedup, language, licenses, mixing, neighbours, packing, simhash, toxicity
+from reviewlake.llm import exact_dedup, language, licenses, minhash, mixing, neighbours, packing, simhash, toxicity
 from reviewlake.llm.repeats import remove_repeats
 from reviewlake.session import spread, work_path
 from reviewlake.sources.tables import read_table
@@ -84,3 +84,8 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints differ in two bits at most, linked transitively."""
     return simhash.near_duplicate_groups(spread(read_table(spark, folder, "documents"))).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def keep_one_near_duplicate(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, and the one of each group to keep."""
+    return minhash.near_duplicates(spread(read_table(spark, folder, "documents")), words_each=2)
