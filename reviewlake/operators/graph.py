@@ -8,7 +8,7 @@ share of its nodes each round whatever its ids are, so the number of rounds
 grows with the logarithm of the largest component.
 
 A node is sent on to its head's head afterwards, last round first, which joins
-ever larger tables only once each.  Both tables of a round are checkpointed to
+ever larger tables only once each.  Both tables of a round are written to
 the shared folder: lineage stays short and a lost executor costs one round.
 Only "is an edge left?" reaches the driver.
 """
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.session import checkpointed
+from reviewlake.session import saved
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -45,11 +45,11 @@ def _contract(edges: DataFrame, heads: DataFrame) -> DataFrame:
 
 def contraction_rounds(edges: DataFrame) -> list[DataFrame]:
     """The (node, head) table of every round until no edge is left."""
-    rest, rounds = checkpointed(undirected(edges)), []
+    rest, rounds = saved(undirected(edges)), []
     while not rest.isEmpty():
-        heads = checkpointed(_heads(rest, len(rounds)))
+        heads = saved(_heads(rest, len(rounds)))
         rounds.append(heads)
-        rest = checkpointed(_contract(rest, heads))
+        rest = saved(_contract(rest, heads))
     return rounds
 
 
@@ -68,7 +68,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         onward = roots.select(F.col("node").alias("head"), F.col("head").alias("_root"))
         roots = heads.join(onward, "head", "left").select(
             "node", F.coalesce("_root", "head").alias("head"))
-    roots = checkpointed(roots)
+    roots = saved(roots)
     least = roots.groupBy("head").agg(F.min("node").alias("component"))
     linked = roots.join(least, "head").select("node", "component")
     return nodes.join(linked, "node", "left").select(

@@ -87,3 +87,16 @@ def checkpointed(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def saved(df):
+    """``df`` written to the shared work folder and read back, lineage cut.
+
+    For loops that join their own results again and again.  A checkpoint keeps
+    the planner's size estimate, and a join multiplies estimates, so after some
+    rounds the planner would spend its time on numbers with millions of digits.
+    A written table has a size of its own.
+    """
+    path = work_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
