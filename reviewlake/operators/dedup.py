@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of incoming rows whose keys are broadcast to the executors
-# (four key columns, roughly 100 bytes a key: about 200 MB at the limit).
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
 def _keys(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(
         F.col("platform").alias(f"{prefix}platform"), F.col("item_id").alias(f"{prefix}item_id"),
@@ -17,14 +12,6 @@ def _keys(df: DataFrame, prefix: str) -> DataFrame:
         F.col("review_time").alias(f"{prefix}review_time"))
 
 
-def _match(left: DataFrame, lp: str, right: DataFrame, rp: str) -> Column:
-    cond = None
-    for c in ("platform", "item_id", "reviewer", "review_time"):
-        e = left[f"{lp}{c}"].eqNullSafe(right[f"{rp}{c}"])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def loaded_keys(existing: DataFrame) -> DataFrame:
     """Distinct natural keys of loaded rows, reviewer trimmed.
 
@@ -35,30 +22,19 @@ def loaded_keys(existing: DataFrame) -> DataFrame:
     return _keys(existing, "_k_").distinct()
 
 
-def dedup_against_existing(incoming: DataFrame, existing: DataFrame | None,
-                           incoming_rows: int | None = None) -> DataFrame:
+def dedup_against_existing(incoming: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Incoming rows whose natural key is not yet loaded.
 
-    Keys compare null-safely (``<=>``), which Spark plans as a hash-keyed
-    join, never a pairwise comparison.  When the caller has counted the
-    incoming rows (``incoming_rows``) and they are at most
-    ``BROADCAST_KEY_LIMIT``, their keys are broadcast and staging is streamed
-    past them in a semi-join, so the (much larger) staging table is not
-    shuffled; otherwise both sides are shuffled on the key.  No target table
-    counts as empty.
+    Keys compare null-safely (``<=>``), which Spark plans as a hash-keyed join,
+    never a pairwise comparison.  Adaptive execution broadcasts the keys only
+    after measuring them.  No target table counts as empty.
     """
     if existing is None:
         return incoming
-    if incoming_rows is not None and incoming_rows <= BROADCAST_KEY_LIMIT:
-        new_keys = _keys(incoming, "_n_").distinct()
-        staged = _keys(existing, "_k_")
-        hits = staged.join(F.broadcast(new_keys), _match(staged, "_k_", new_keys, "_n_"),
-                           "left_semi").distinct()
-    else:
-        hits = loaded_keys(existing)
+    held = loaded_keys(existing)
     inc = incoming.withColumn("_i_reviewer", F.trim(F.col("reviewer_name")))
-    cond = (inc["platform"].eqNullSafe(hits["_k_platform"])
-            & inc["item_id"].eqNullSafe(hits["_k_item_id"])
-            & inc["_i_reviewer"].eqNullSafe(hits["_k_reviewer"])
-            & inc["review_time"].eqNullSafe(hits["_k_review_time"]))
-    return inc.join(hits, cond, "left_anti").drop("_i_reviewer")
+    cond = (inc["platform"].eqNullSafe(held["_k_platform"])
+            & inc["item_id"].eqNullSafe(held["_k_item_id"])
+            & inc["_i_reviewer"].eqNullSafe(held["_k_reviewer"])
+            & inc["review_time"].eqNullSafe(held["_k_review_time"]))
+    return inc.join(held, cond, "left_anti").drop("_i_reviewer")

@@ -12,14 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.clean import dedup_reviews, enrich, split_gate
-from reviewlake.operators.dedup import dedup_against_existing
-from reviewlake.operators.sentiment import label_sentiment_lexicon
 from reviewlake.schemas import STAGING
-from reviewlake.session import checkpointed
 
 Labeller = Callable[[DataFrame], DataFrame]
 
@@ -43,22 +40,6 @@ def first_passing_copies(aligned: DataFrame, min_comment_length: int = 3):
     return earliest, bad
 
 
-def to_staging(labelled: DataFrame) -> DataFrame:
-    """The 18 staging columns with their staging types."""
-    return labelled.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGING.fields])
-
-
-def prepare_load(aligned: DataFrame, existing: DataFrame | None,
-                 labeller: Labeller = label_sentiment_lexicon,
-                 min_comment_length: int = 3):
-    """(staging rows to append, quarantined rows) for one load.
-
-    The batch's passing reviews are checkpointed and counted first: the count
-    bounds the keys that may be broadcast against staging (see
-    ``dedup_against_existing``).  Deduplication against staging happens
-    before labelling, so no review is labelled twice.
-    """
-    fresh, bad = first_passing_copies(aligned, min_comment_length)
-    fresh = checkpointed(fresh)
-    new = dedup_against_existing(fresh, existing, incoming_rows=fresh.count())
-    return to_staging(labeller(new)), bad
+def to_staging(labelled: DataFrame, *more: Column) -> DataFrame:
+    """The 18 staging columns with their staging types, and any ``more``."""
+    return labelled.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGING.fields], *more)

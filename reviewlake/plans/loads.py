@@ -1,8 +1,8 @@
-"""Load jobs: the daily incremental load, the full backfill and archiving.
+"""Load jobs: the daily incremental load, the full backfill, archiving, and the daily run of all.
 
-Sinks live in a lake folder (``reviewlake.sources.lake.Lake``).  When a job
-is given no lake, it uses a fresh folder under the checkpoint root whose
-staging table starts as the project's ``staged_reviews``.
+They keep their tables in a ``ReviewStore``; reviews held are those in staging
+and archive together.  A job that is given no store uses a fresh one under the
+checkpoint root whose staging starts as the project's ``staged_reviews``.
 """
 
 from __future__ import annotations
@@ -12,17 +12,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.operators import checks, warehouse
 from reviewlake.operators.clean import clean_and_enrich, split_gate
-from reviewlake.operators.loading import Labeller, prepare_load, to_staging
+from reviewlake.operators.loading import Labeller, first_passing_copies, to_staging
 from reviewlake.operators.sentiment import label_sentiment_lexicon
-from reviewlake.schemas import STAGING
-from reviewlake.session import checkpointed, work_path
-from reviewlake.sources import lake as sinks
-from reviewlake.sources.lake import Lake
+from reviewlake.schemas import STAGING, STAGING_COLUMNS
+from reviewlake.session import saved, work_path
+from reviewlake.sources.lake import materialize_models
 from reviewlake.sources.raw import read_sources
+from reviewlake.sources.store import LANDED, MONTH, ReviewStore, not_held, open_part
 from reviewlake.sources.tables import read_table, table_path
 
 DEFAULT_DAY = dt.date(2025, 5, 31)
+DEFAULT_AS_OF = dt.date(2025, 6, 1)
+HELD = ("staging", "archive")
 
 
 def raw_paths(folder: str) -> dict[str, str]:
@@ -30,92 +33,128 @@ def raw_paths(folder: str) -> dict[str, str]:
             "lazada": table_path(folder, "lazada_reviews_raw")}
 
 
-def new_lake(spark: SparkSession, folder: str) -> Lake:
-    """A fresh lake whose staging starts as the folder's staged_reviews."""
-    lk = Lake(work_path(spark, "lake"))
-    read_table(spark, folder, "staged_reviews").write.mode("overwrite").parquet(lk.staging)
-    return lk
+def new_store(spark: SparkSession, folder: str) -> ReviewStore:
+    """A fresh store whose staging starts as the folder's staged_reviews."""
+    store = ReviewStore(spark, work_path(spark, "store"))
+    store.commit({"staging": read_table(spark, folder, "staged_reviews")})
+    return store
 
 
-def read_staging(spark: SparkSession, lk: Lake) -> DataFrame | None:
-    """Loaded reviews: staging plus anything archived out of it."""
-    staging = sinks.read_if_exists(spark, lk.staging, STAGING)
-    archive = sinks.read_if_exists(spark, lk.archive)
-    if archive is None:
-        return staging
-    archive = archive.select(*STAGING.fieldNames())
-    return archive if staging is None else staging.unionByName(archive)
+def held_reviews(store: ReviewStore) -> DataFrame:
+    """Staging and archive together, in the staging columns."""
+    held = store.read(*HELD)
+    return store.spark.createDataFrame([], STAGING) if held is None else held.select(*STAGING_COLUMNS)
 
 
-def run_incremental_load(spark: SparkSession, sources: dict[str, str], lk: Lake,
-                         day: dt.date | str | None,
-                         labeller: Labeller = label_sentiment_lexicon) -> DataFrame:
-    """Load one landing day (or every day, ``day=None``) into the lake.
+def load_rows(store: ReviewStore, aligned: DataFrame, labeller: Labeller = label_sentiment_lexicon,
+              reopened: str | None = None, still_open: str | None = None,
+              add: dict[str, DataFrame] | None = None, replace: set[str] = frozenset(),
+              note: str = "") -> DataFrame:
+    """Load landed rows as daily loads in turn would; returns the rows added to staging.
 
-    The new rows are checkpointed once: labels are computed a single time,
-    and the writes below no longer depend on the staging files they extend.
-    Every sink append skips rows it already holds, so a rerun or a replay
-    after a stop adds nothing.
+    Only reviews not held yet are labelled, each once, and a rejected row is
+    quarantined only if its review was neither held nor rejected before.  All
+    tables change in one step.  What landing day ``reopened`` brought earlier is
+    replaced: ``aligned`` must hold all of its rows.  Day ``still_open`` can be
+    replaced later.
     """
-    aligned = read_sources(spark, sources, day)
-    new, bad = prepare_load(aligned, read_staging(spark, lk), labeller)
-    new = checkpointed(new)
-    sinks.write_quarantine(bad, lk.quarantine)
-    sinks.write_processed(new, lk.processed, mode="append")
-    sinks.write_staging(new, lk.staging, mode="append")
-    return new
+    days = {reopened} if reopened else set()
+    fresh, bad = first_passing_copies(aligned)
+    new = saved(labeller(not_held(saved(fresh), store.read(*HELD, except_days=days))))
+    bad = saved(not_held(bad, store.read(*HELD, "quarantine", except_days=days)))
+    if not add and new.isEmpty() and bad.isEmpty():
+        return to_staging(new)
+    part = [open_part(still_open)] if still_open else []
+    store.commit({"staging": to_staging(new, *part), "processed": new.select("*", *part),
+                  "quarantine": bad.select("*", *part), **(add or {})},
+                 replace=replace, days=days, note=note)
+    return to_staging(new)
+
+
+def run_incremental_load(spark: SparkSession, sources: dict[str, str], store: ReviewStore,
+                         day: dt.date | str | None, labeller: Labeller = label_sentiment_lexicon) -> DataFrame:
+    """Load one landing day (or every day, ``day=None``); running it again adds nothing."""
+    return load_rows(store, read_sources(spark, sources, day), labeller)
+
+
+def run_full_load(spark: SparkSession, sources: dict[str, str], store: ReviewStore,
+                  labeller: Labeller = label_sentiment_lexicon) -> DataFrame:
+    """Rebuild staging and the processed table from every raw file.
 
+    The archive is emptied, since its reviews are rebuilt into staging.
+    """
+    good, bad = split_gate(clean_and_enrich(read_sources(spark, sources, None)))
+    rows = saved(labeller(good))
+    store.commit({"staging": to_staging(rows), "processed": rows,
+                  "quarantine": saved(not_held(bad, store.read("quarantine")))},
+                 replace={"staging", "archive", "processed"})
+    return to_staging(rows)
 
-def run_full_load(spark: SparkSession, sources: dict[str, str], lk: Lake,
-                  labeller: Labeller = label_sentiment_lexicon) -> DataFrame:
-    """Rebuild staging and the processed table from every raw file."""
-    aligned = read_sources(spark, sources, None)
-    good, bad = split_gate(clean_and_enrich(aligned))
-    rows = checkpointed(to_staging(labeller(good)))
-    sinks.write_quarantine(bad, lk.quarantine)
-    sinks.write_processed(rows, lk.processed, mode="overwrite")
-    sinks.write_staging(rows, lk.staging, mode="overwrite")
-    return rows
-
-
-def load_reviews_incremental(spark: SparkSession, folder: str,
-                             day: dt.date | str = DEFAULT_DAY) -> DataFrame:
+
+def run_archive(store: ReviewStore, as_of: dt.date | str, days: int = 30) -> DataFrame:
+    """Move staging rows older than ``days`` before ``as_of`` to the archive; returns them.
+
+    Rows without a date stay.  Both tables change in one step, so a stop loses
+    and doubles nothing, and a rerun finds nothing more to move.
+    """
+    staging = store.read("staging")
+    if staging is None:
+        return store.spark.createDataFrame([], STAGING)
+    cutoff = F.date_sub(F.lit(as_of).cast("date"), days)
+    old = F.coalesce(F.col("review_date") < cutoff, F.lit(False))
+    rows = staging.drop(MONTH)
+    archived = saved(rows.where(old))
+    if not archived.isEmpty():
+        store.commit({"staging": saved(rows.where(~old)), "archive": archived}, replace={"staging"})
+    return archived.select(*STAGING_COLUMNS)
+
+
+def load_reviews_incremental(spark: SparkSession, folder: str, day: dt.date | str = DEFAULT_DAY) -> DataFrame:
     """Daily load of one landing day; returns the rows appended to staging."""
-    return run_incremental_load(spark, raw_paths(folder), new_lake(spark, folder), day)
+    return run_incremental_load(spark, raw_paths(folder), new_store(spark, folder), day)
 
 
 def load_reviews_full(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill from every raw file; returns the rebuilt staging table."""
-    lk = Lake(work_path(spark, "lake"))
-    return run_full_load(spark, raw_paths(folder), lk)
+    return run_full_load(spark, raw_paths(folder), ReviewStore(spark, work_path(spark, "store")))
+
+
+def archive_old_reviews(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF,
+                        days: int = 30) -> DataFrame:
+    """Move staging rows older than ``days`` before ``as_of`` to the archive; returns them."""
+    return run_archive(new_store(spark, folder), as_of, days)
+
+
+def staging_with_archive_dedup(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF,
+                               day: dt.date | str = DEFAULT_DAY) -> DataFrame:
+    """Daily load after archiving: archived reviews still count as loaded."""
+    store = new_store(spark, folder)
+    run_archive(store, as_of)
+    return run_incremental_load(spark, raw_paths(folder), store, day)
 
 
-def archive_old_reviews(spark: SparkSession, folder: str,
-                        as_of: dt.date | str = dt.date(2025, 6, 1), days: int = 30) -> DataFrame:
-    """Move staging rows older than ``days`` before ``as_of`` to the archive.
+def daily_refresh(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF,
+                  day: dt.date | str = DEFAULT_DAY, store: ReviewStore | None = None) -> DataFrame:
+    """Archive old reviews, load a day, rebuild and test the warehouse; returns the product summary.
 
-    Returns the archived rows.  The archive is Parquet partitioned by month;
-    staging is rewritten with the remaining rows (null dates stay).
+    The warehouse is built from staging and archive together, so archiving
+    changes no figure.  A step that fails stops the later ones.
     """
-    lk = new_lake(spark, folder)
-    return run_archive(spark, lk, as_of, days)
+    store = store or new_store(spark, folder)
+    run_archive(store, as_of)
+    run_incremental_load(spark, raw_paths(folder), store, day)
+    built = materialize_models(spark, warehouse.stg_reviews(held_reviews(store)), work_path(spark, "warehouse"))
+    saved(checks.test_report(built))
+    return built["mart_product_summary"]
 
 
-def run_archive(spark: SparkSession, lk: Lake, as_of, days: int = 30) -> DataFrame:
-    staging = spark.read.schema(STAGING).parquet(lk.staging)
-    cutoff = F.date_sub(F.lit(as_of).cast("date"), days)
-    old = F.coalesce(F.col("review_date") < cutoff, F.lit(False))
-    frozen = checkpointed(staging)
-    archived = frozen.where(old)
-    archived.write.mode("append").partitionBy("year_month").parquet(lk.archive)
-    sinks.replace_with(frozen.where(~old), lk.staging)
-    return archived
-
-
-def read_staging_and_archive(spark: SparkSession, lk: Lake) -> DataFrame:
-    """Staging plus archive: what deduplication and marts read after archiving."""
-    staging = spark.read.schema(STAGING).parquet(lk.staging)
-    archive = sinks.read_if_exists(spark, lk.archive)
-    if archive is None:
-        return staging
-    return staging.unionByName(archive.select(*staging.columns))
+def quarantine_table_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine after a full load and then the daily loads of every landing day: replays add nothing.
+
+    The daily loads run as one step that gives what loading day after day gives
+    (see ``first_passing_copies``), instead of one small job after another.
+    """
+    store, sources = ReviewStore(spark, work_path(spark, "store")), raw_paths(folder)
+    run_full_load(spark, sources, store)
+    run_incremental_load(spark, sources, store, day=None)
+    return store.read("quarantine").drop(LANDED, MONTH)

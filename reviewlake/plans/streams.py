@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.schemas import LAZADA_RAW, SHOPEE_RAW, STAGING
 from reviewlake.session import work_path
-from reviewlake.sources import lake as sinks
-from reviewlake.sources.lake import Lake
 from reviewlake.sources.raw import union_aligned
+from reviewlake.sources.store import ReviewStore
 from reviewlake.sources.tables import read_table
 from reviewlake.streaming import aggregates, arrival
 from reviewlake.streaming.common import table_stream
@@ -27,11 +26,11 @@ def _raw_streams(spark: SparkSession, folder: str):
 def ingest_on_arrival(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Raw files loaded into staging as they land; returns the appended rows."""
     base = work_dir or work_path(spark, "arrival")
-    lk = Lake(f"{base}/lake")
-    if sinks.read_if_exists(spark, lk.staging) is None:
-        read_table(spark, folder, "staged_reviews").write.mode("overwrite").parquet(lk.staging)
+    store = ReviewStore(spark, f"{base}/store")
+    if store.read("staging", "archive") is None:
+        store.commit({"staging": read_table(spark, folder, "staged_reviews")})
     shopee, lazada = _raw_streams(spark, folder)
-    return arrival.ingest_on_arrival(spark, shopee, lazada, lk, f"{base}/checkpoint")
+    return arrival.ingest_on_arrival(spark, shopee, lazada, store, f"{base}/checkpoint")
 
 
 def stream_run_counts(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:

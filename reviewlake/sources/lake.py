@@ -1,5 +1,4 @@
-"""Lake sinks: raw landing, quarantine, processed table, staging, archive,
-crawl checkpoints and published warehouse tables.
+"""Lake sinks: raw landing, quarantine, crawl checkpoints and published warehouse tables.
 
 All sinks are Parquet folders under one lake root.  Appends are made
 idempotent by anti-joining the new rows against the sink's own contents
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.operators import marts
-from reviewlake.schemas import STAGING_COLUMNS
 from reviewlake.session import checkpointed
 
 
@@ -41,18 +39,6 @@ class Lake:
     def quarantine(self) -> str:
         return self.path("quarantine_reviews")
 
-    @property
-    def processed(self) -> str:
-        return self.path("processed")
-
-    @property
-    def staging(self) -> str:
-        return self.path("staging")
-
-    @property
-    def archive(self) -> str:
-        return self.path("archive")
-
     @property
     def checkpoints(self) -> str:
         return self.path("checkpoints")
@@ -76,23 +62,6 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None =
         raise
 
 
-def read_existing_keys(spark: SparkSession, staging_path: str) -> DataFrame | None:
-    """Distinct natural keys of loaded reviews (reviewer trimmed), with the
-    legacy fingerprint earlier loads compared; None when nothing is loaded.
-
-    Only the four key columns are read from staging (column pruning), and
-    duplicates collapse map-side before the shuffle.
-    """
-    from reviewlake.functions.keys import review_fingerprint
-
-    staging = read_if_exists(spark, staging_path)
-    if staging is None:
-        return None
-    return staging.select(
-        "platform", "item_id", F.trim("reviewer_name").alias("reviewer_name"), "review_time",
-        review_fingerprint().alias("review_fingerprint")).distinct()
-
-
 def write_raw_landing(df: DataFrame, path: str) -> None:
     """Append typed raw rows under ``path``, one folder per ingest_date.
 
@@ -147,30 +116,6 @@ def write_quarantine(bad: DataFrame, path: str) -> None:
     append_new(bad, path, KEY_COLUMNS, partition_by=["ingest_date"], equal_cols=["ingest_date"])
 
 
-def write_processed(df: DataFrame, path: str, mode: str = "append") -> str:
-    """The processed table, partitioned by platform and month.
-
-    ``append`` adds only unseen reviews (natural key); ``overwrite`` replaces
-    the whole table, as a full rebuild does.
-    """
-    if mode == "overwrite":
-        (df.repartition("platform", "year_month").write.mode("overwrite")
-           .option("partitionOverwriteMode", "static")
-           .partitionBy("platform", "year_month").parquet(path))
-    else:
-        append_new(df, path, KEY_COLUMNS, ["platform", "year_month"])
-    return path
-
-
-def write_staging(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Load staging: append unseen reviews, or overwrite in a full rebuild."""
-    rows = df.select(*STAGING_COLUMNS)
-    if mode == "overwrite":
-        rows.write.mode("overwrite").parquet(path)
-    else:
-        append_new(rows, path, KEY_COLUMNS)
-
-
 def materialize_models(spark: SparkSession, stg: DataFrame, warehouse_dir: str) -> dict[str, DataFrame]:
     """Publish stg_reviews as a view and replace dimension, fact and marts.
 

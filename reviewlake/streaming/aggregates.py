@@ -10,7 +10,7 @@ from reviewlake.operators.ingest_reports import RUN_KEY, count_runs, daily_survi
 from reviewlake.operators.marts import (MEASURES, PARTIALS, counterfeit_mention, finish_measures,
                                         partial_measures)
 from reviewlake.operators.warehouse import PRODUCT_ATTRIBUTES, stg_reviews
-from reviewlake.streaming.common import latest_per_key, run_available, write_epoch
+from reviewlake.streaming.common import latest_per_key, maintain
 
 GRAIN = ["item_id", "platform", "review_date"]
 
@@ -22,8 +22,7 @@ def run_counts_from_state(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_run_counts(spark: SparkSession, aligned: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    updates = daily_survivors(aligned)
-    run_available(updates.writeStream.outputMode("update").foreachBatch(write_epoch(sink)), checkpoint)
+    maintain(daily_survivors(aligned), sink, checkpoint)
     return run_counts_from_state(spark, sink)
 
 
@@ -41,8 +40,7 @@ def product_day_updates(staged: DataFrame) -> DataFrame:
 
 
 def product_day_state(spark: SparkSession, staged: DataFrame, sink: str, checkpoint: str) -> None:
-    updates = product_day_updates(staged)
-    run_available(updates.writeStream.outputMode("update").foreachBatch(write_epoch(sink)), checkpoint)
+    maintain(product_day_updates(staged), sink, checkpoint)
 
 
 def _with_names(spark: SparkSession, sink: str) -> DataFrame:

@@ -25,12 +25,12 @@ from reviewlake.sources.lake import read_if_exists
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files named ``<name>.parquet``, or partitioned landings under
-    ``<folder>/<name>``, read as a stream of appended rows."""
+    """The table ``<folder>/<name>.parquet``, a file or a folder of files, as a stream of appended rows."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    # Braces make it a pattern: a stream takes a single file only by pattern.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")
 
 
 def folder_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -48,11 +48,20 @@ def write_epoch(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
-    """Each key's row from its latest epoch (None before the first epoch)."""
-    df = read_if_exists(spark, path)
-    if df is None:
-        return None
+def maintain(updates: DataFrame, path: str, checkpoint: str) -> None:
+    """Write every update of a running aggregation under ``path``, as far as data is available.
+
+    A first, empty epoch gives the state its columns before any row arrives.
+    """
+    spark = updates.sparkSession
+    if read_if_exists(spark, path) is None:
+        write_epoch(path)(spark.createDataFrame([], updates.schema), -1)
+    run_available(updates.writeStream.outputMode("update").foreachBatch(write_epoch(path)), checkpoint)
+
+
+def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Each key's row from its latest epoch."""
+    df = spark.read.parquet(path)
     values = [c for c in df.columns if c not in keys and c != "epoch"]
     best = F.max(F.struct(F.col("epoch"), *[F.col(c) for c in values])).alias("_latest")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])

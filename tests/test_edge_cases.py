@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from reviewlake.operators import checks, clean, crawl, dedup, insights, marts, warehouse
 from reviewlake.schemas import ALIGNED, LAZADA_RAW, SHOPEE_RAW, STAGING
 from reviewlake.sources import lake as sinks
-from reviewlake.sources.lake import Lake
 from reviewlake.sources.raw import read_sources, union_aligned
+from reviewlake.sources.store import ReviewStore
 
 T0 = dt.datetime(2025, 5, 1, 10, 0, 0)
 D0 = dt.date(2025, 5, 2)
@@ -148,35 +148,33 @@ def test_missing_sources(spark, scratch):
 def test_incremental_load_twice_adds_nothing(spark, sf001, scratch):
     from reviewlake.plans import loads
 
-    lk = Lake(os.path.join(scratch, "lake"))
-    spark.read.parquet(os.path.join(sf001, "staged_reviews.parquet")).write.parquet(lk.staging)
+    store = ReviewStore(spark, os.path.join(scratch, "store"))
+    store.commit({"staging": spark.read.parquet(os.path.join(sf001, "staged_reviews.parquet"))})
     sources = loads.raw_paths(sf001)
-    first = loads.run_incremental_load(spark, sources, lk, "2025-05-30").count()
-    sizes = {p: spark.read.parquet(p).count() for p in (lk.staging, lk.processed, lk.quarantine)}
-    second = loads.run_incremental_load(spark, sources, lk, "2025-05-30").count()
+    first = loads.run_incremental_load(spark, sources, store, "2025-05-30").count()
+    sizes = {t: store.read(t).count() for t in ("staging", "processed", "quarantine")}
+    second = loads.run_incremental_load(spark, sources, store, "2025-05-30").count()
     assert first > 0 and second == 0
-    assert {p: spark.read.parquet(p).count() for p in sizes} == sizes
-    q = spark.read.parquet(lk.quarantine)
-    assert q.where(F.size("reject_reasons") == 0).count() == 0
+    assert {t: store.read(t).count() for t in sizes} == sizes
+    assert store.read("quarantine").where(F.size("reject_reasons") == 0).count() == 0
     assert sinks.read_if_exists(spark, os.path.join(scratch, "absent")) is None
 
 
 def test_archive_moves_rows_out_of_staging(spark, sf001, scratch):
     from reviewlake.plans import loads
-    from reviewlake.schemas import STAGING as STAGED
 
-    lk = Lake(os.path.join(scratch, "lake"))
+    store = ReviewStore(spark, os.path.join(scratch, "store"))
     original = spark.read.parquet(os.path.join(sf001, "staged_reviews.parquet"))
-    original.write.parquet(lk.staging)
-    archived = loads.run_archive(spark, lk, "2025-06-01").count()
-    left = spark.read.schema(STAGED).parquet(lk.staging)
+    store.commit({"staging": original})
+    archived = loads.run_archive(store, "2025-06-01").count()
+    left = store.read("staging")
     assert archived > 0 and archived + left.count() == original.count()
     assert left.where(F.col("review_date") < F.lit("2025-05-02").cast("date")).count() == 0
     assert left.where(F.col("review_date").isNull()).count() == \
         original.where(F.col("review_date").isNull()).count()
-    both = loads.read_staging_and_archive(spark, lk)
-    assert both.count() == original.count()
-    assert loads.read_staging(spark, lk).count() == original.count()
+    assert loads.held_reviews(store).exceptAll(original.select(*STAGING.fieldNames())).isEmpty()
+    assert loads.held_reviews(store).count() == original.count()
+    assert loads.run_archive(store, "2025-06-01").count() == 0
 
 
 def test_price_spread_of_very_long_prices(spark):

@@ -129,7 +129,7 @@ def test_classifier_laws(spark, sf001):
 def test_attach_labels_by_key(spark, scratch):
     import datetime as dt
 
-    from reviewlake.sources.lake import read_existing_keys
+    from reviewlake.sources.store import MONTH, ReviewStore, month_of, read_existing_keys
 
     t = dt.datetime(2025, 5, 1, 9, 30)
     rows = spark.createDataFrame(
@@ -143,12 +143,11 @@ def test_attach_labels_by_key(spark, scratch):
            for r in sentiment.attach_labels(rows, labels).collect()}
     assert got == {"great": ("positive", 1.0), "fine": ("negative", -1.0), "meh": ("neutral", 0.0)}
 
-    path = os.path.join(scratch, "staging")
-    rows.unionByName(rows).withColumn("reviewer_name", F.concat_ws("", "reviewer_name", F.lit(" "))) \
-        .write.parquet(path)
-    keys = read_existing_keys(spark, path)
-    assert keys.count() == 3
-    assert read_existing_keys(spark, os.path.join(scratch, "none")) is None
+    store = ReviewStore(spark, os.path.join(scratch, "store"))
+    store.commit({"staging": rows.unionByName(rows).withColumn("reviewer_name", F.concat_ws("", "reviewer_name", F.lit(" ")))})
+    months = rows.select(month_of().alias(MONTH)).distinct()
+    assert read_existing_keys(store.read("staging"), months).count() == 3
+    assert store.read("archive") is None
 
 
 def test_remote_calls_respect_the_rate_budget(spark):

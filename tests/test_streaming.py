@@ -10,8 +10,8 @@ import pytest
 
 from reviewlake.plans import ingest_sql, insights_sql, warehouse_sql
 from reviewlake.schemas import LAZADA_RAW, SHOPEE_RAW, STAGING
-from reviewlake.sources.lake import Lake
 from reviewlake.sources.raw import union_aligned
+from reviewlake.sources.store import ReviewStore
 from reviewlake.streaming import aggregates, arrival
 from reviewlake.streaming.common import folder_stream
 from tests.oracle import assert_same, duck
@@ -105,13 +105,13 @@ def _sequential_daily_keys(src):
 
 
 def test_ingest_on_arrival_equals_daily_loads(spark, landed, scratch):
-    lk = Lake(f"{scratch}/lake")
-    spark.read.parquet(os.path.join(landed["src"], "staged_reviews.parquet")).write.parquet(lk.staging)
+    store = ReviewStore(spark, f"{scratch}/store")
+    store.commit({"staging": spark.read.parquet(os.path.join(landed["src"], "staged_reviews.parquet"))})
 
     def run():
         return arrival.ingest_on_arrival(
             spark, folder_stream(spark, landed["shopee"], SHOPEE_RAW, 40),
-            folder_stream(spark, landed["lazada"], LAZADA_RAW, 40), lk, f"{scratch}/ckpt")
+            folder_stream(spark, landed["lazada"], LAZADA_RAW, 40), store, f"{scratch}/ckpt")
 
     out = run()
     got = [tuple(None if v is None else v for v in (r.platform, r.item_id,
