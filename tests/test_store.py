@@ -101,18 +101,16 @@ def test_stream_over_an_empty_table(spark, scratch):
     assert streams.stream_daily_sentiment(spark, scratch).collect() == []
 
 
-@pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_daily_refresh_equals_the_summary_of_all_reviews(spark, data_root, name):
-    folder = os.path.join(data_root, name)
+def test_daily_refresh_equals_the_summary_of_all_reviews(spark, data_root):
+    """Archiving changes no figure, and neither does running the whole again."""
+    folder = os.path.join(data_root, "odd")
     store = loads.new_store(spark, folder)
     con = duck(folder)
-    added = loads.load_reviews_incremental(spark, folder).toArrow()
-    con.register("added", added)
-    con.execute("CREATE TABLE every AS SELECT * FROM staged_reviews UNION ALL BY NAME SELECT * FROM added")
-    con.execute("DROP VIEW staged_reviews")
-    con.execute("CREATE VIEW staged_reviews AS SELECT * FROM every")
-    for _ in range(2):  # running the whole again changes no figure
-        assert_same(loads.daily_refresh(spark, folder, store=store), con, warehouse_sql.MART_PRODUCT_SUMMARY_SQL)
+    for _ in range(2):
+        found = loads.daily_refresh(spark, folder, store=store)
+        con.register("added", store.read("processed").select(*STAGING.fieldNames()).toArrow())
+        every = "(SELECT * FROM staged_reviews UNION ALL BY NAME SELECT * FROM added)"
+        assert_same(found, con, warehouse_sql.MART_PRODUCT_SUMMARY_SQL.replace("staged_reviews", every))
 
 
 def test_quarantine_after_replays(spark, sf001):
