@@ -28,8 +28,8 @@ from reviewlake.session import checkpointed
 CLASSES = 256
 #: The linear program ends once its solution is proven to be this near the best one.
 TOLERANCE = 5e-3
-#: Words that a Python worker remembers the ids of; the frequent ones come early.
-REMEMBERED = 1 << 20
+#: Words that a Python worker remembers the ids of at most, and the marks that tell it which words recur.
+REMEMBERED, SEEN_MARKS = 1 << 18, 1 << 23
 #: A character that is one token of its own, and the number of words tokenized in one call.
 MARK, TOGETHER = "|", 64
 
@@ -38,7 +38,9 @@ class WordTokenizer:
     """Token ids of whole texts from a tokenizer that treats white-space separated words apart.
 
     Such a tokenizer gives a word the same ids wherever it stands, so each
-    distinct word is tokenized once per worker instead of at every occurrence.
+    word that recurs is remembered instead of being tokenized at every occurrence.
+    Most distinct words of a corpus occur once, so a word is remembered from its
+    second appearance on; that keeps a worker's memory small for as long as it lives.
     """
 
     def __init__(self, path: str):
@@ -46,6 +48,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.seen = bytearray(SEEN_MARKS)
         self.mark = self._ids(MARK)
 
     def _ids(self, text: str) -> np.ndarray:
@@ -65,16 +68,21 @@ class WordTokenizer:
                 start = end + 1
         return found
 
+    def _remember(self, new: dict[str, bytes]) -> None:
+        """Keep the words that an earlier call had too, as far as a mark shared by few words can tell."""
+        for word, ids in new.items():
+            mark = hash(word) % SEEN_MARKS
+            if self.seen[mark] and len(self.known) < REMEMBERED:
+                self.known[word] = ids
+            self.seen[mark] = 1
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids as little-endian unsigned 32-bit integers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         new = self._tokenize(list({w for words in split for w in words} - self.known.keys()))
-        if len(self.known) < REMEMBERED:
-            self.known.update(new)
-            new = {}
-        if not new:
-            return [b"".join(map(self.known.__getitem__, words)) for words in split]
-        return [b"".join([self.known.get(w) or new.get(w, b"") for w in words]) for words in split]
+        encoded = [b"".join([self.known.get(w) or new.get(w, b"") for w in words]) for words in split]
+        self._remember(new)
+        return encoded
 
 
 @cache
