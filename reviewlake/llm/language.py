@@ -130,15 +130,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 def with_known_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """The rows of ``docs`` whose text doesn't get ``und``, each judged for itself.
 
-    Without a model no language can be told, so every text with a letter stays.
+    A row without a ``lang`` gets the one its text is written in, as far as the
+    model can tell; a given ``lang`` stays.  Without a model no language can be
+    told, so every text with a letter stays as it is.  An empty table stays empty.
     """
-    @F.arrow_udf("boolean")
-    def known(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("string")
+    def language_of(texts: pa.Array) -> pa.Array:
         out = []
         for at in range(0, len(texts), 256):
             part = texts.slice(at, 256).to_pylist()
-            out += [lang != UNDETERMINED for lang in model.classify(part)[0]] if model else [
-                bool(t and LETTER.search(t)) for t in part]
-        return pa.array(out, pa.bool_())
-
-    return docs.where(known("text"))
+            out += model.classify(part)[0] if model else [
+                None if t and LETTER.search(t) else UNDETERMINED for t in part]
+        return pa.array(out, pa.string())
+
+    # Called nondeterministic so that Spark doesn't classify once for the filter and again for the column.
+    judged = docs.select(F.struct(*docs.columns).alias("row"), language_of.asNondeterministic()("text").alias("told"))
+    return judged.where(~F.col("told").eqNullSafe(UNDETERMINED)).select(
+        *[F.coalesce("row.lang", "told").alias(c) if c == "lang" else F.col("row").getField(c).alias(c)
+          for c in docs.columns])

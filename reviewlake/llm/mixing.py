@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.operators.numbering import number_rows
-from reviewlake.session import checkpointed
+from reviewlake.session import checkpointed, saved
 
 #: Words are runs of anything but space, tab, line feed, vertical tab, form feed and return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -126,7 +126,8 @@ def _plan(rows: DataFrame, weights: list[int], max_repeats: int) -> DataFrame:
 
 
 def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    plan = plan.withColumnRenamed("source", "_source")
+    """Each row's copies.  A written plan shows Spark its size, so the plan is what travels, not the rows."""
+    plan = saved(plan.withColumnRenamed("source", "_source").coalesce(1))
     copies = F.when(F.col("size") > 0, F.col("repeats") + (F.col("hash") < F.col("threshold")).cast("long"))
     return rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
         "copies", F.coalesce(copies, F.lit(0).cast("long")))

@@ -39,3 +39,34 @@ def test_documents_without_any_language_label_stay(spark):
     rows = [(1, RIVER), (None, STONE), (3, None), (4, "12 34 !!"), (5, "")]
     docs = spark.createDataFrame([(i, t, None, "s") for i, t in rows], COLUMNS)
     assert _counts(corpus.keep_known_languages(spark, docs, "")) == Counter(rows[:2])
+
+
+def test_missing_languages_are_read_from_the_text(spark):
+    german, english = "der die und das nicht ist ein zu ", "the of and to in that is was "
+    rows = [(n, (german if n % 2 else english) * 12, "de" if n % 2 else "en", "s") for n in range(80)]
+    rows += [(100, german * 20, None, "s"), (101, english * 20, None, "s"), (102, german * 20, "kept", "s"), (103, "12", None, "s")]
+    kept = corpus.keep_known_languages(spark, spark.createDataFrame(rows, COLUMNS), "")
+    assert kept.columns == ["doc_id", "text", "lang", "source"]
+    assert {r.doc_id: r.lang for r in kept.where("doc_id >= 100").collect()} == {100: "de", 101: "en", 102: "kept"}
+
+
+def test_every_stage_takes_an_empty_table(spark):
+    docs = spark.createDataFrame([], COLUMNS)
+    for _, stage in corpus.STAGES:
+        assert stage(spark, docs, "").count() == 0
+
+
+def test_all_stages_pack_each_distinct_text(spark, tmp_path):
+    rows = [(1, RIVER, "en", "a"), (2, RIVER, "en", "a"), (3, STONE, None, "b"), (4, None, "en", "b"), (5, CLOUD, "en", None)]
+    spark.createDataFrame(rows, COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = corpus.run(spark, str(tmp_path)).collect()
+    assert {p.doc_id for p in pieces} <= {2, 3, 5} and pieces
+    assert all(p.offset + p.length <= 2048 for p in pieces)
+
+
+def test_mixing_sends_the_plan_to_the_documents(spark, tmp_path):
+    path = str(tmp_path / "docs")
+    spark.createDataFrame([(n, RIVER, "en", f"s{n % 3}") for n in range(30)], COLUMNS).write.parquet(path)
+    mixed = corpus.mix_sources(spark, spark.read.parquet(path), "")
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "BuildRight" in plan and "hashpartitioning" not in plan
