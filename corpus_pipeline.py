@@ -44,7 +44,10 @@ def _one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any text to tell a language from (null, or no letter)."""
+    """Drop documents without any text to tell a language from (null, or no letter).
+
+    Documents that come without a language get the one that the model reads from their text.
+    """
     return language.with_known_language(docs, language.fit_language_model(docs))
 
 
@@ -63,12 +66,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that each source gets its share of the words."""
+    """Repeat or leave out documents so that each source gets its share of the words.
+
+    Documents without a source form one of their own; those without words are
+    left out, rows that repeat are mixed as separate documents, and no rows give none.
+    """
     return mixing.repeat_documents(docs, MIX_WEIGHTS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, placed in sequences of 2,048 tokens."""
+    """Token ids of every document, placed in sequences of 2,048 tokens.
+
+    A null text is an end mark alone, each row is packed for itself even if it
+    repeats another, and no rows give no pieces.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.cut_documents(docs, tokenizer)
     return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
