@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.measures import mean, pct, score_decimal, score_mean
+from reviewlake.operators.numbering import number_rows
 
 LABELS = ("positive", "negative", "neutral")
 PARTIALS = ["n", "rating_sum", "score_sum", "score_n", "positive_count", "negative_count",
@@ -106,18 +107,42 @@ def mart_rating_distribution(fact: DataFrame, dim: DataFrame) -> DataFrame:
                       pct_of_total("review_count", ["product_name", "platform"]).alias("pct_of_total"))
 
 
-def order_marts(df: DataFrame, mart: str) -> DataFrame:
-    """The order in which each mart is presented."""
+def presentation_keys(mart: str) -> list[Column]:
+    """What each mart is sorted by when it is presented: ascending, nulls first."""
     if mart == "mart_daily_sentiment":
-        return df.orderBy(F.col("report_date").desc_nulls_first(), F.col("total_reviews").desc())
+        return [-F.unix_date("report_date"), -F.col("total_reviews")]
     if mart == "mart_product_summary":
-        return df.orderBy(F.col("total_reviews").desc())
+        return [-F.col("total_reviews")]
     if mart == "mart_rating_distribution":
-        return df.orderBy(F.col("product_name").asc_nulls_last(), F.col("platform").asc_nulls_last(),
-                          F.col("rating").desc())
+        return [F.col("product_name").isNull(), F.col("product_name"), F.col("platform").isNull(), F.col("platform"),
+                -F.col("rating")]
     raise ValueError(f"unknown mart {mart!r}")
 
 
+def order_marts(df: DataFrame, mart: str) -> DataFrame:
+    """A mart with all its columns in the order in which it is presented; ties come in any order."""
+    return df.orderBy(*[k.asc_nulls_first() for k in presentation_keys(mart)])
+
+
+def mart_positions(mart_rows: DataFrame, mart: str) -> DataFrame:
+    """Each row's position in its mart's order; tied rows share one and the next position skips.
+
+    Rows are numbered over range partitions, and a tie takes its first row's
+    number, so no task sees a whole mart.
+    """
+    count = "review_count" if "review_count" in mart_rows.columns else "total_reviews"
+    keyed = mart_rows.select(
+        F.lit(mart).alias("mart"), *[
+            (F.col(c) if c in mart_rows.columns else F.lit(None)).cast(t).alias(c) for c, t in
+            (("report_date", "date"), ("product_name", "string"), ("platform", "string"), ("rating", "smallint"))],
+        F.col(count).cast("long").alias("review_count"),
+        F.struct(*[k.alias(f"k{n}") for n, k in enumerate(presentation_keys(mart))]).alias("_at"))
+    numbered = number_rows(keyed, ["_at"])
+    first = numbered.groupBy("_at").agg((F.min("row_no") + 1).alias("position"))
+    return numbered.join(first, "_at").select("mart", "position", "report_date", "product_name", "platform", "rating",
+                                              "review_count")
+
+
 FAKE_MENTIONS = ("fake", "hàng giả")
 
 

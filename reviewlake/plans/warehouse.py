@@ -45,3 +45,13 @@ def product_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per product: attributes, rating histogram, sentiment, fake complaints."""
     t = Tables(spark, folder)
     return marts.product_scorecard(t.fact, t.dim)
+
+
+def order_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the three marts with its position in the order they are presented in."""
+    t = Tables(spark, folder)
+    out = None
+    for mart in (marts.mart_daily_sentiment, marts.mart_product_summary, marts.mart_rating_distribution):
+        rows = marts.mart_positions(mart(t.fact, t.dim), mart.__name__)
+        out = rows if out is None else out.unionByName(rows)
+    return out

@@ -116,3 +116,16 @@ SELECT p.product_key, d.item_id, d.platform, d.brand, d.product_name, p.total_re
        p.avg_rating, p.avg_sentiment, p.positive_pct, p.rating_1, p.rating_2, p.rating_3,
        p.rating_4, p.rating_5, p.counterfeit_mentions
 FROM per_product p JOIN dim d USING (product_key)"""
+
+ORDER_MARTS_SQL = f"""
+SELECT 'mart_daily_sentiment' AS mart, rank() OVER (ORDER BY report_date DESC NULLS FIRST, total_reviews DESC) AS position,
+       report_date, product_name, platform, NULL AS rating, total_reviews AS review_count
+FROM ({MART_DAILY_SENTIMENT_SQL})
+UNION ALL
+SELECT 'mart_product_summary', rank() OVER (ORDER BY total_reviews DESC), NULL, product_name, platform, NULL, total_reviews
+FROM ({MART_PRODUCT_SUMMARY_SQL})
+UNION ALL
+SELECT 'mart_rating_distribution',
+       rank() OVER (ORDER BY product_name ASC NULLS LAST, platform ASC NULLS LAST, rating DESC),
+       NULL, product_name, platform, rating, review_count
+FROM ({MART_RATING_DISTRIBUTION_SQL})"""

@@ -3,7 +3,7 @@
 import pytest
 
 from reviewlake.plans import (crawl, ingest, ingest_sql, insights, insights_sql, labelling, loads,
-                              loads_sql, quality, streams, warehouse, warehouse_sql)
+                              loads_sql, market, market_sql, quality, streams, warehouse, warehouse_sql)
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -24,6 +24,9 @@ CASES = {
     "mart_product_summary": (warehouse.mart_product_summary, warehouse_sql.MART_PRODUCT_SUMMARY_SQL),
     "mart_rating_distribution": (warehouse.mart_rating_distribution,
                                  warehouse_sql.MART_RATING_DISTRIBUTION_SQL),
+    "order_marts": (warehouse.order_marts, warehouse_sql.ORDER_MARTS_SQL),
+    "negative_surge_alerts": (market.negative_surge_alerts, market_sql.NEGATIVE_SURGE_ALERTS_SQL),
+    "complaint_phrases": (market.complaint_phrases, market_sql.COMPLAINT_PHRASES_SQL),
     "product_scorecard": (warehouse.product_scorecard, warehouse_sql.PRODUCT_SCORECARD_SQL),
     "brand_performance": (insights.brand_performance, insights_sql.BRAND_PERFORMANCE_SQL),
     "delivery_vs_sentiment": (insights.delivery_vs_sentiment, insights_sql.DELIVERY_VS_SENTIMENT_SQL),
