@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reviewlake.operators import checks, warehouse
 from reviewlake.operators.clean import clean_and_enrich, split_gate
 from reviewlake.operators.loading import Labeller, first_passing_copies, to_staging
+from reviewlake.operators.repair import repair_reviews
 from reviewlake.operators.sentiment import label_sentiment_lexicon
 from reviewlake.schemas import STAGING, STAGING_COLUMNS
 from reviewlake.session import saved, work_path
@@ -109,6 +110,20 @@ def run_archive(store: ReviewStore, as_of: dt.date | str, days: int = 30) -> Dat
     return archived.select(*STAGING_COLUMNS)
 
 
+def run_repair(store: ReviewStore) -> DataFrame:
+    """Replace staging with its repaired rows and quarantine the rejected ones; returns the new staging.
+
+    Both tables change in one step, so a stop leaves staging as it was.
+    """
+    staging = store.read("staging")
+    if staging is None:
+        return store.spark.createDataFrame([], STAGING)
+    good, bad = repair_reviews(staging.drop(MONTH))
+    good, bad = saved(good), saved(not_held(bad, store.read("quarantine")))
+    store.commit({"staging": good, "quarantine": bad}, replace={"staging"})
+    return good.select(*STAGING_COLUMNS)
+
+
 def load_reviews_incremental(spark: SparkSession, folder: str, day: dt.date | str = DEFAULT_DAY) -> DataFrame:
     """Daily load of one landing day; returns the rows appended to staging."""
     return run_incremental_load(spark, raw_paths(folder), new_store(spark, folder), day)
@@ -158,3 +173,8 @@ def quarantine_table_contents(spark: SparkSession, folder: str) -> DataFrame:
     run_full_load(spark, sources, store)
     run_incremental_load(spark, sources, store, day=None)
     return store.read("quarantine").drop(LANDED, MONTH)
+
+
+def repair_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging after its repair: one valid row per review, with an accepted label and a score."""
+    return run_repair(new_store(spark, folder))

@@ -84,3 +84,25 @@ SELECT CAST(row_no // 50 AS INTEGER) AS batch_no, CAST(count(*) AS INTEGER) AS r
        string_agg(CAST(row_no % 50 + 1 AS VARCHAR) || '. ' || coalesce(comment, ''), chr(10)
                   ORDER BY row_no) AS numbered_list
 FROM numbered GROUP BY row_no // 50"""
+
+REPAIR_STAGING_SQL = f"""
+WITH fixed AS (
+  SELECT * REPLACE (
+    trim(comment, ' ') AS comment, CAST(review_time AS DATE) AS review_date, strftime(review_time, '%Y-%m') AS year_month,
+    CASE WHEN lower(trim(sentiment_label, ' ')) IN ('positive', 'negative', 'neutral')
+         THEN lower(trim(sentiment_label, ' ')) ELSE {LEXICON_CASE} END AS sentiment_label,
+    CASE WHEN sentiment_label IN ('positive', 'negative', 'neutral') THEN sentiment_score END AS sentiment_score)
+  FROM staged_reviews
+),
+scored AS (
+  SELECT * REPLACE (coalesce(sentiment_score, CASE sentiment_label WHEN 'positive' THEN 1.0 WHEN 'negative' THEN -1.0
+                             ELSE 0.0 END) AS sentiment_score)
+  FROM fixed WHERE item_id IS NOT NULL AND rating BETWEEN 1 AND 5 AND length(comment) > 3
+)
+SELECT * FROM scored
+QUALIFY row_number() OVER (
+  PARTITION BY platform, item_id, trim(reviewer_name, ' '), review_time
+  ORDER BY total_like DESC NULLS LAST, comment DESC, rating DESC, sentiment_label DESC, sentiment_score DESC,
+           brand DESC NULLS LAST, product_name DESC NULLS LAST, skin_type DESC NULLS LAST, formula DESC NULLS LAST,
+           time_delivery DESC NULLS LAST, price DESC NULLS LAST, flash_sale DESC NULLS LAST,
+           reviewer_name DESC NULLS LAST) = 1"""

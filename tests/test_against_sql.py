@@ -56,6 +56,7 @@ CASES = {
     "ingest_on_arrival": (streams.ingest_on_arrival, loads_sql.INGEST_ON_ARRIVAL_SQL),
     "archive_old_reviews": (loads.archive_old_reviews, loads_sql.ARCHIVE_OLD_REVIEWS_SQL),
     "staging_with_archive_dedup": (loads.staging_with_archive_dedup, loads_sql.LOAD_REVIEWS_INCREMENTAL_SQL),
+    "repair_staging": (loads.repair_staging, loads_sql.REPAIR_STAGING_SQL),
     "recrawl_due_products": (crawl.recrawl_due_products, loads_sql.RECRAWL_DUE_PRODUCTS_SQL),
     "build_label_batches": (labelling.build_label_batches, loads_sql.BUILD_LABEL_BATCHES_SQL),
     "stream_run_counts": (streams.stream_run_counts, ingest_sql.RUN_COUNTS_SQL),

@@ -115,3 +115,24 @@ def test_daily_refresh_equals_the_summary_of_all_reviews(spark, data_root):
 
 def test_quarantine_after_replays(spark, sf001):
     assert_same(loads.quarantine_table_contents(spark, sf001), duck(sf001), QUARANTINE_ROWS_SQL)
+
+
+def test_repair_keeps_valid_rows_once_and_can_run_again(spark, store):
+    """Staging rows made up for the test, dirty in one way each."""
+    def row(item, likes, comment, score, label, rating=5):
+        return ("shopee", "B", item, "name", None, likes, None, None, None, "No", rating, comment, "ann", T0, score, label,
+                None, None)
+
+    store.commit({"staging": spark.createDataFrame([
+        row(1, 1, " good cream ", 0.5, " Positive "), row(1, 9, "good cream", 0.5, "positive"), row(2, 1, "bad smell", None, "?"),
+        row(3, 1, "plain text", 0.3, None), row(None, 1, "good cream", 1.0, "positive"), row(4, 1, "ok ", 1.0, "positive"),
+        row(5, 1, "good cream", 1.0, "positive", 6)], STAGING)})
+    fixed = {(r.item_id, r.total_like, r.comment, r.sentiment_label, r.sentiment_score, r.year_month)
+             for r in loads.run_repair(store).collect()}
+    assert fixed == {(1, 9, "good cream", "positive", 0.5, "2025-05"), (2, 1, "bad smell", "negative", -1.0, "2025-05"),
+                     (3, 1, "plain text", "neutral", 0.0, "2025-05")}
+    rejected = store.read("quarantine")
+    assert {tuple(r.reject_reasons) for r in rejected.collect()} == {("null_item_id",), ("short_comment",), ("bad_rating",)}
+    before = sorted(map(str, store.read("staging").collect()))
+    loads.run_repair(store)
+    assert sorted(map(str, store.read("staging").collect())) == before and store.read("quarantine").count() == 3
