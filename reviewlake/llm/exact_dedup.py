@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.session import checkpointed
+from reviewlake.sources.lake import read_if_exists
 
 
 class DigestIndex:
@@ -21,10 +22,17 @@ class DigestIndex:
 
     ``path`` is a folder on storage that all executors share.  The index
     survives the session: opening the same path again finds it as it was.
-    ``buckets`` is fixed when the index is created.
+    ``buckets`` counts when the index is created and is kept beside it; an
+    index that is opened again has the number it was created with.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        layout = f"{path.rstrip('/')}-layout"
+        made = read_if_exists(spark, layout)
+        if made is None:
+            spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(layout)
+        else:
+            buckets = made.first()["buckets"]
         self.spark, self.path, self.buckets = spark, path, buckets
         self.table = "digest_index_" + hashlib.md5(path.encode()).hexdigest()
         location = path.replace("'", "\\'")

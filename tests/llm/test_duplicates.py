@@ -117,3 +117,20 @@ def test_repeats_are_cut_from_their_own_row_only(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = sorted(((r.doc_id or 0, bytes(r.kept).decode()) for r in remove_repeats(docs).collect()))
     assert kept == sorted((i or 0, (t or "").replace(passage, "" if i != 1 else passage)) for i, t in rows)
+
+
+def test_index_opened_with_another_bucket_count_knows_its_texts(spark):
+    docs = spark.createDataFrame([(n, f"text {n}") for n in range(200)], "doc_id long, text string")
+    path = work_path(spark, "test-index")
+    first = DigestIndex(spark, path, buckets=4)
+    assert dedup_batch(docs, first).where("kept").count() == 200
+    spark.sql(f"DROP TABLE {first.table}")  # as in a new session; the files stay
+    again = DigestIndex(spark, path, buckets=16)
+    later = docs.withColumn("doc_id", docs.doc_id + 1000)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert again.buckets == 4 and dedup_batch(later, again).where("kept").count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert again.read().count() == 200
