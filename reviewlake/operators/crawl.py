@@ -74,6 +74,12 @@ def is_json(body: Column) -> Column:
     return F.coalesce((F.size(wrapped) == 2) & (F.try_element_at(wrapped, F.lit(2)) == "end"), F.lit(False))
 
 
+def is_text_field(body: Column, field: str) -> Column:
+    """Whether ``field`` of a JSON object is a string; a number or an object only reads like one once parsed."""
+    value = F.try_variant_get(F.try_parse_json(body), f"$.{field}", "variant")
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(True))
+
+
 def whole_number(text: Column, kind: str) -> Column:
     """The number a JSON value spells, without its fraction; null if it spells none."""
     return F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint")).try_cast(kind)
@@ -186,7 +192,7 @@ def collect_shopee_reviews(payloads: DataFrame) -> DataFrame:
     rows = (src.select("payload_id", "brand", "item_id", "product_name", "fetched_at", j.alias("j"))
             .select("*", F.explode(F.col("j.data.ratings")).alias("_r"))
             .withColumn("r", parse_json(F.col("_r"), SHOPEE_REVIEW))
-            .where(F.col("r.comment").isNotNull() & (F.col("r.comment") != F.lit(""))))
+            .where(F.col("r.comment").isNotNull() & (F.col("r.comment") != F.lit("")) & is_text_field(F.col("_r"), "comment")))
     review_time = F.coalesce(F.timestamp_add(
         "SECOND", whole_number(F.col("r.ctime"), "bigint"), ntz_literal("1970-01-01 00:00:00")), F.col("fetched_at"))
     return rows.select(
