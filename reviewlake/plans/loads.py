@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.operators import checks, warehouse
-from reviewlake.operators.clean import clean_and_enrich, split_gate
+from reviewlake.operators.clean import clean_and_enrich, reject_reasons, split_judged
 from reviewlake.operators.loading import Labeller, first_passing_copies, to_staging
 from reviewlake.operators.repair import repair_reviews
 from reviewlake.operators.sentiment import label_sentiment_lexicon
@@ -21,7 +21,7 @@ from reviewlake.schemas import STAGING, STAGING_COLUMNS
 from reviewlake.session import saved, work_path
 from reviewlake.sources.lake import materialize_models
 from reviewlake.sources.raw import read_sources
-from reviewlake.sources.store import LANDED, MONTH, ReviewStore, not_held, open_part
+from reviewlake.sources.store import LANDED, MONTH, ReviewStore, by_month, not_held, open_part
 from reviewlake.sources.tables import read_table, table_path
 
 DEFAULT_DAY = dt.date(2025, 5, 31)
@@ -84,9 +84,10 @@ def run_full_load(spark: SparkSession, sources: dict[str, str], store: ReviewSto
 
     The archive is emptied, since its reviews are rebuilt into staging.
     """
-    good, bad = split_gate(clean_and_enrich(read_sources(spark, sources, None)))
-    rows = saved(labeller(good))
-    store.commit({"staging": to_staging(rows), "processed": rows,
+    cleaned = clean_and_enrich(read_sources(spark, sources, None))
+    good, bad = split_judged(saved(cleaned.withColumn("reject_reasons", reject_reasons())))
+    rows = by_month(labeller(good))
+    store.commit({"staging": to_staging(rows, F.col(MONTH)), "processed": rows,
                   "quarantine": saved(not_held(bad, store.read("quarantine")))},
                  replace={"staging", "archive", "processed"})
     return to_staging(rows)

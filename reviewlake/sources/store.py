@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlake.functions.keys import KEY, natural_key
+from reviewlake.session import saved
 from reviewlake.sources.lake import read_if_exists
 
 PART, LANDED, MONTH = "held_part", "held_landed", "held_month"
@@ -49,6 +51,14 @@ def open_part(day: str | None) -> Column:
     return F.when(F.col("ingest_date").cast("string") == day, F.lit(day)).otherwise(F.lit(NONE)).alias(LANDED)
 
 
+def by_month(rows: DataFrame) -> DataFrame:
+    """``rows`` written once with their month, those of a month together.
+
+    Several tables can then take them without moving them again.
+    """
+    return saved(rows.withColumn(MONTH, month_of()).hint("rebalance", MONTH))
+
+
 def _partitioned(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, *(T.StructField(c, T.StringType()) for c in (PART, LANDED, MONTH))])
 
@@ -96,8 +106,9 @@ class ReviewStore:
         schema = T.StructType([f for f in rows.schema.fields if f.name not in (LANDED, MONTH)])
         if LANDED not in rows.columns:
             rows = rows.withColumn(LANDED, F.lit(NONE))
-        (rows.withColumn(MONTH, month_of()).hint("rebalance", LANDED, MONTH)
-             .write.partitionBy(LANDED, MONTH).parquet(f"{self.root}/{table}/{PART}={part}"))
+        if MONTH not in rows.columns:  # others come from ``by_month`` or a store, which keep months together
+            rows = rows.withColumn(MONTH, month_of()).hint("rebalance", LANDED, MONTH)
+        (rows.write.partitionBy(LANDED, MONTH).parquet(f"{self.root}/{table}/{PART}={part}"))
         for p in before:  # columns that only earlier parts have stay readable
             older = T.StructType.fromJson(json.loads(p.schema)).fields
             schema = T.StructType([*schema.fields, *(f for f in older if f.name not in schema.fieldNames())])
@@ -121,25 +132,25 @@ class ReviewStore:
         self._now = None
 
 
+def rows_months(rows: DataFrame) -> DataFrame:
+    return rows.select(month_of().alias(MONTH)).distinct()
+
+
 def read_existing_keys(held: DataFrame, months: DataFrame) -> DataFrame:
     """Distinct natural keys among ``held`` rows of ``months``; only key columns of those months are read.
 
     ``months`` has one row per month, a few hundred at most, and is broadcast.
     """
-    return held.join(F.broadcast(months), MONTH, "left_semi").select(
-        F.col(MONTH).alias("_month"), F.col("platform").alias("_platform"), F.col("item_id").alias("_item"),
-        F.trim("reviewer_name").alias("_reviewer"), F.col("review_time").alias("_time")).distinct()
+    return held.join(F.broadcast(months), MONTH, "left_semi").select(natural_key().alias("_held")).distinct()
 
 
-def not_held(rows: DataFrame, held: DataFrame | None) -> DataFrame:
+def not_held(rows: DataFrame, held: DataFrame | None, months: DataFrame | None = None) -> DataFrame:
     """``rows`` whose natural key is not among ``held``, which come from ``ReviewStore.read``.
 
-    Keys compare null-safely, reviewers without outer spaces.
+    Keys compare null-safely, reviewers without outer spaces.  ``months`` are
+    those of ``rows``, for callers that can tell them without shuffled rows.
     """
     if held is None:
         return rows
-    keys = read_existing_keys(held, rows.select(month_of().alias(MONTH)).distinct())
-    return rows.join(keys, (month_of() == F.col("_month")) & F.col("platform").eqNullSafe(F.col("_platform"))
-                     & F.col("item_id").eqNullSafe(F.col("_item"))
-                     & F.trim("reviewer_name").eqNullSafe(F.col("_reviewer"))
-                     & F.col("review_time").eqNullSafe(F.col("_time")), "left_anti")
+    keys = read_existing_keys(held, rows_months(rows) if months is None else months)
+    return rows.join(keys, (F.col(KEY) if KEY in rows.columns else natural_key()) == F.col("_held"), "left_anti")

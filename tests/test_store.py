@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlake.operators.sentiment import label_sentiment_lexicon
 from reviewlake.plans import loads, streams, warehouse_sql
 from reviewlake.plans.ingest_sql import QUARANTINE_ROWS_SQL, RUN_COUNTS_SQL
 from reviewlake.schemas import LAZADA_RAW, SHOPEE_RAW, STAGING
@@ -136,3 +137,17 @@ def test_repair_keeps_valid_rows_once_and_can_run_again(spark, store):
     before = sorted(map(str, store.read("staging").collect()))
     loads.run_repair(store)
     assert sorted(map(str, store.read("staging").collect())) == before and store.read("quarantine").count() == 3
+
+
+def _label_and_note(plans):
+    def label(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return label_sentiment_lexicon(df)
+    return label
+
+
+def test_full_load_cleans_rows_once(spark, store, sf001):
+    """Passing and rejected rows come from one cleaned table, not from a deduplication each."""
+    plans = []
+    loads.run_full_load(spark, loads.raw_paths(sf001), store, _label_and_note(plans))
+    assert len(plans) == 1 and "Exchange" not in plans[0]
