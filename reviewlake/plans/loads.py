@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.functions.keys import KEY, natural_key
 from reviewlake.operators import checks, warehouse
 from reviewlake.operators.clean import clean_and_enrich, reject_reasons, split_judged
 from reviewlake.operators.loading import Labeller, first_passing_copies, to_staging
@@ -21,7 +22,7 @@ from reviewlake.schemas import STAGING, STAGING_COLUMNS
 from reviewlake.session import saved, work_path
 from reviewlake.sources.lake import materialize_models
 from reviewlake.sources.raw import read_sources
-from reviewlake.sources.store import LANDED, MONTH, ReviewStore, by_month, not_held, open_part
+from reviewlake.sources.store import LANDED, MONTH, ReviewStore, by_month, not_held, open_part, rows_months
 from reviewlake.sources.tables import read_table, table_path
 
 DEFAULT_DAY = dt.date(2025, 5, 31)
@@ -58,15 +59,20 @@ def load_rows(store: ReviewStore, aligned: DataFrame, labeller: Labeller = label
     tables change in one step.  What landing day ``reopened`` brought earlier is
     replaced: ``aligned`` must hold all of its rows.  Day ``still_open`` can be
     replaced later.
+
+    Landed rows are shuffled once, by natural key: held reviews leave first, and
+    what is left is compared, deduplicated and judged where it lies.
     """
     days = {reopened} if reopened else set()
-    fresh, bad = first_passing_copies(aligned)
-    new = saved(labeller(not_held(saved(fresh), store.read(*HELD, except_days=days))))
-    bad = saved(not_held(bad, store.read(*HELD, "quarantine", except_days=days)))
+    keyed = aligned.withColumn(KEY, natural_key()).repartition(KEY)
+    unseen = not_held(keyed, store.read(*HELD, except_days=days), rows_months(aligned))
+    fresh, bad = split_judged(saved(first_passing_copies(unseen)))
+    new = by_month(labeller(fresh))
+    bad = saved(not_held(bad, store.read("quarantine", except_days=days)))
     if not add and new.isEmpty() and bad.isEmpty():
         return to_staging(new)
     part = [open_part(still_open)] if still_open else []
-    store.commit({"staging": to_staging(new, *part), "processed": new.select("*", *part),
+    store.commit({"staging": to_staging(new, F.col(MONTH), *part), "processed": new.select("*", *part),
                   "quarantine": bad.select("*", *part), **(add or {})},
                  replace=replace, days=days, note=note)
     return to_staging(new)

@@ -151,3 +151,11 @@ def test_full_load_cleans_rows_once(spark, store, sf001):
     plans = []
     loads.run_full_load(spark, loads.raw_paths(sf001), store, _label_and_note(plans))
     assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
+def test_replay_judges_rows_once(spark, store, sf001):
+    """A load compares, deduplicates and judges in one step, before labelling."""
+    plans, sources = [], loads.raw_paths(sf001)
+    loads.run_full_load(spark, sources, store)
+    loads.run_incremental_load(spark, sources, store, None, _label_and_note(plans))
+    assert len(plans) == 1 and "Exchange" not in plans[0] and "Join" not in plans[0]
