@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from reviewlake.plans.loads import load_rows
 from reviewlake.schemas import STAGING, STAGING_COLUMNS
-from reviewlake.session import saved
 from reviewlake.sources.raw import union_aligned
 from reviewlake.sources.store import LANDED, MONTH, ReviewStore
 from reviewlake.streaming.common import run_available
@@ -34,7 +33,7 @@ def load_batch(store: ReviewStore, checkpoint: str):
         note = f"{checkpoint} {epoch_id}"
         if note in store.notes():
             return
-        rows, reopened = saved(batch), None
+        rows, reopened = batch, None
         newest = rows.agg(F.max("ingest_date").cast("string")).first()[0]
         earlier = store.read(OPEN_DAY)
         if earlier is not None:

@@ -10,8 +10,10 @@ from reviewlake.operators.sentiment import label_sentiment_lexicon
 from reviewlake.plans import loads, streams, warehouse_sql
 from reviewlake.plans.ingest_sql import QUARANTINE_ROWS_SQL, RUN_COUNTS_SQL
 from reviewlake.schemas import LAZADA_RAW, SHOPEE_RAW, STAGING
+from reviewlake.session import checkpoint_root
+from reviewlake.sources.raw import union_aligned
 from reviewlake.sources.store import MONTH, ReviewStore, not_held
-from reviewlake.streaming.arrival import ingest_on_arrival
+from reviewlake.streaming.arrival import ingest_on_arrival, load_batch
 from reviewlake.streaming.common import folder_stream
 from tests.oracle import assert_same, duck
 
@@ -159,3 +161,13 @@ def test_replay_judges_rows_once(spark, store, sf001):
     loads.run_full_load(spark, sources, store)
     loads.run_incremental_load(spark, sources, store, None, _label_and_note(plans))
     assert len(plans) == 1 and "Exchange" not in plans[0] and "Join" not in plans[0]
+
+
+def test_arriving_rows_are_not_copied_before_they_are_judged(spark, store):
+    work = f"{checkpoint_root(spark)}/reviewlake".removeprefix("file:")
+    before = set(os.listdir(work)) if os.path.exists(work) else set()
+    batch = union_aligned(raw(spark, *((1, likes, "good cream", DAY) for likes in range(5))), spark.createDataFrame([], LAZADA_RAW))
+    load_batch(store, "progress")(batch, 0)
+    assert [r.total_like for r in store.read("staging").collect()] == [4]
+    written = [spark.read.parquet(f"{work}/{name}").count() for name in set(os.listdir(work)) - before]
+    assert written and max(written) == 1
