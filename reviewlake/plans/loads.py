@@ -110,10 +110,9 @@ def run_archive(store: ReviewStore, as_of: dt.date | str, days: int = 30) -> Dat
         return store.spark.createDataFrame([], STAGING)
     cutoff = F.date_sub(F.lit(as_of).cast("date"), days)
     old = F.coalesce(F.col("review_date") < cutoff, F.lit(False))
-    rows = staging.drop(MONTH)
-    archived = saved(rows.where(old))
+    archived = staging.where(old)
     if not archived.isEmpty():
-        store.commit({"staging": saved(rows.where(~old)), "archive": archived}, replace={"staging"})
+        store.commit({"staging": staging.where(~old), "archive": archived}, replace={"staging"})
     return archived.select(*STAGING_COLUMNS)
 
 

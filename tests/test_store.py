@@ -171,3 +171,9 @@ def test_arriving_rows_are_not_copied_before_they_are_judged(spark, store):
     assert [r.total_like for r in store.read("staging").collect()] == [4]
     written = [spark.read.parquet(f"{work}/{name}").count() for name in set(os.listdir(work)) - before]
     assert written and max(written) == 1
+
+
+def test_archiving_writes_rows_only_to_the_store(spark, store, sf001):
+    store.commit({"staging": spark.read.parquet(os.path.join(sf001, "staged_reviews.parquet"))})
+    files = loads.run_archive(store, "2025-06-01").inputFiles()
+    assert files and all("/staging/" in f for f in files)
