@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.text import squeeze_whitespace
 from reviewlake.operators.graph import connected_components
-from reviewlake.operators.numbering import number_rows
-from reviewlake.session import checkpointed
+from reviewlake.session import checkpointed, saved
 
 MIN_WORDS = 5
 THRESHOLD = 0.8
@@ -32,6 +31,15 @@ def normalized_texts(gated: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return texts
 
 
+def numbered(texts: DataFrame) -> DataFrame:
+    """``texts`` written once with a ``text_id`` each, in no order.
+
+    Numbering in text order would sort by whole texts, and a sort sends samples
+    of its keys to the driver.
+    """
+    return saved(texts.withColumn("text_id", F.monotonically_increasing_id()))
+
+
 def shingles(texts: DataFrame) -> DataFrame:
     """(text_id, shingle): the distinct consecutive word triples of each text.
 
@@ -82,19 +90,15 @@ def near_duplicate_comment_groups(gated: DataFrame, threshold: float = THRESHOLD
                                   min_words: int = MIN_WORDS) -> DataFrame:
     """Texts in groups of two or more linked near-duplicates.
 
-    Texts are numbered in code-point order first, so the least id of a group
-    is its least text; shuffles and component rounds then move longs, not
-    texts of up to thousands of words.
+    Texts are numbered first, so shuffles and component rounds move longs, not
+    texts of up to thousands of words.  Only linked texts are then compared for
+    the least of each group.
     """
-    texts = number_rows(normalized_texts(gated, min_words), ["comment_norm"]).withColumnRenamed(
-        "row_no", "text_id")
+    texts = numbered(normalized_texts(gated, min_words))
     pairs = similar_pairs(texts, threshold)
     linked = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node")))
     comp = connected_components(linked.distinct(), pairs)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_texts"))
-    grouped = comp.join(sizes, "component").where(F.col("group_texts") >= 2)
-    names = texts.select("text_id", "comment_norm", "review_count")
-    out = (grouped.join(names, grouped["node"] == names["text_id"])
-           .join(names.select(F.col("text_id").alias("_gid"), F.col("comment_norm").alias("group_id")),
-                 F.col("component") == F.col("_gid")))
-    return out.select("comment_norm", "group_id", "group_texts", "review_count")
+    members = saved(comp.withColumnRenamed("node", "text_id").join(texts, "text_id"))
+    groups = members.groupBy("component").agg(
+        F.min("comment_norm").alias("group_id"), F.count(F.lit(1)).alias("group_texts")).where("group_texts >= 2")
+    return members.join(groups, "component").select("comment_norm", "group_id", "group_texts", "review_count")

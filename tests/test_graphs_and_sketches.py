@@ -130,3 +130,15 @@ def test_sketch_bounds(spark, data_root, folder_name):
         for name, c in counts.items():
             if c > kth + 0.002 * n:
                 assert name in got
+
+
+def test_near_duplicates_are_found_without_sorting_texts(spark, monkeypatch):
+    """A sort would send samples of whole texts to the driver.  The reviews are made up for the test."""
+    from reviewlake.operators.similarity import near_duplicate_comment_groups
+
+    words = [f"w{n}" for n in range(30)]
+    long, near, other = " ".join(words), " ".join([*words[:-1], "a"]), "quite another text about one cream"
+    rows = spark.createDataFrame([(long,), (long.upper(),), (near,), (other,)], "comment string")
+    monkeypatch.setattr(type(rows), "orderBy", lambda *a, **k: (_ for _ in ()).throw(AssertionError("texts were sorted")))
+    found = {tuple(r) for r in near_duplicate_comment_groups(rows).collect()}
+    assert found == {(long, near, 2, 2), (near, near, 2, 1)}
