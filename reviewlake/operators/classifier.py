@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.keys import review_fingerprint
 from reviewlake.operators.sentiment import LABEL_SCORES, label_score, lexicon_label
-from reviewlake.session import spread
 
 LABELS = list(LABEL_SCORES)
 NUM_FEATURES = 1 << 16
+#: Training rows of one task at most, on average.  Their features are kept in memory and take some 2 KB a row.
+ROWS_EACH = 50_000
 HELD_OUT_DIGITS = ("c", "d", "e", "f")
 
 
@@ -56,15 +57,25 @@ def _with_tokens(df: DataFrame) -> DataFrame:
     return df.withColumn("_tokens", comment_tokens(F.col("comment")))
 
 
+def dealt_out(rows: DataFrame, rows_each: int = ROWS_EACH) -> DataFrame:
+    """The comment and label of ``rows``, in as many partitions as their number calls for.
+
+    A file split of short comments grows some twentyfold as features, which
+    every iteration reads again, so splits are too large for one task.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.select("comment", "sentiment_label").repartition(max(cores, -(-rows.count() // rows_each)))
+
+
 def train(rows: DataFrame, max_iter: int = 15, reg: float = 1e-5) -> PipelineModel:
-    """Fit on ``rows`` (staged rows read from a table, narrow transforms only)."""
+    """Fit on all ``rows``."""
     indexer = StringIndexer(inputCol="sentiment_label", outputCol="_y", stringOrderType="alphabetAsc")
     tf = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=NUM_FEATURES, binary=True)
     lr = LogisticRegression(featuresCol="_features", labelCol="_y", predictionCol="_pred",
                             family="multinomial", maxIter=max_iter, regParam=reg,
                             standardization=False,
                             rawPredictionCol="_raw", probabilityCol="_prob")
-    return Pipeline(stages=[indexer, tf, lr]).fit(_with_tokens(spread(rows)))
+    return Pipeline(stages=[indexer, tf, lr]).fit(_with_tokens(dealt_out(rows)))
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:

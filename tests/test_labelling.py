@@ -170,3 +170,12 @@ def test_remote_calls_respect_the_rate_budget(spark):
     elapsed = time.monotonic() - start
     assert len(out) == 120 and calls.value == 3
     assert elapsed >= 0.6  # three calls in one task: at least two pauses
+
+
+def test_training_rows_are_dealt_out_by_their_number(spark):
+    """One file split holds more rows than one task should keep as features."""
+    from reviewlake.operators import classifier
+
+    rows = spark.range(500).selectExpr("concat('good ', id) AS comment", "'positive' AS sentiment_label").coalesce(1)
+    tasks = classifier.dealt_out(rows, rows_each=10).rdd.glom().map(len).collect()
+    assert sum(tasks) == 500 and len(tasks) >= 50 and max(tasks) <= 20
