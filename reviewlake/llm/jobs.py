@@ -59,7 +59,7 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
     held_out = _fold(4) == 2
-    model = toxicity.fit_toxicity_model(docs, labels.where(~held_out))
+    model = toxicity.fit_toxicity_model(spread(docs.where(~held_out)), labels.where(~held_out))
     return toxicity.score_toxicity(spread(docs), model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= FLAG_FROM).cast("int").alias("predicted"),
         "threshold", "flagged")

@@ -2,6 +2,7 @@
 
 import math
 import os
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -48,6 +49,33 @@ def test_toxicity_of_held_out_documents(spark, odd_docs, no_docs):
     assert fit_toxicity_model(docs, docs.where("toxic = 0")) is None
 
 
+def _marked_documents(spark, n, length, languages):
+    """Made up for the tests: every third document holds a mild insult."""
+    draw = np.random.default_rng(3)
+    rows = []
+    for k in range(n):
+        text = [f"w{w}" for w in draw.integers(0, 300, length)]
+        if k % 3 == 0:
+            text[int(draw.integers(length))] = str(draw.choice(["silly", "clumsy", "daft"]))
+        rows.append((k, " ".join(text), f"l{k % languages}", int(k % 3 == 0)))
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+
+
+def test_toxicity_learnt_in_parts(spark):
+    docs = _marked_documents(spark, 3000, 40, 2)
+    model = fit_toxicity_model(docs.drop("toxic"), docs.where("doc_id < 2400").select("doc_id", "toxic"), words_each=16_000)
+    right = [(r.score >= 0.3) == (r.doc_id % 3 == 0)
+             for r in score_toxicity(docs.where("doc_id >= 2400"), model).collect()]
+    assert sum(right) / len(right) > 0.9
+
+
+def test_every_labelled_document_calibrates(spark):
+    docs = _marked_documents(spark, 15_000, 3, 15_000)  # each has a language of its own
+    model = fit_toxicity_model(docs.drop("toxic"), docs.select("doc_id", "toxic"), epochs=1)
+    held_back = [k for k in range(0, 15_000, 3) if crc32(b"calibrate%d" % k) % 5 == 0]
+    assert model.thresholds.keys() == {None, *(f"l{k}" for k in held_back)}
+
+
 def _brute_force(vectors, query, k):
     scores = sorted((-float((v * vectors[query]).sum()), i) for i, v in vectors.items() if i != query)
     return [i for _, i in scores[:k]]
