@@ -6,26 +6,28 @@ their Jaccard similarity.  The forest sorts the signatures in 20 orders, each of
 which starts at other values.  In an order, similar texts share long prefixes
 and so lie side by side.
 
-Candidates come from regions: stretches of an order whose texts share a prefix.
-A region starts at three values and its depth adapts.  Where it holds few pairs,
-all are candidates.  Where it is crowded, only neighbours in the order are, and
-it is cut into the regions of one more value.  So the pairs grow with the texts,
-not with the square of a group of copies.
+Candidates come from regions: stretches of an order whose texts share their
+first three values.  Each row of an order also carries a sketch, four bits of
+every value, so a region tells which of its texts agree in enough values to be
+near-duplicates at all; only those are read again.  A region of more than 2,000
+texts lists neighbours in the order and is cut into the regions of one more value.
 
 Rounds follow each other.  The first confirms each text's three closest
-neighbours, which joins most groups.  Later ones look at pairs from different
-groups only, so a crowded region that has become one group costs nothing, and a
-text beside a large group meets its members there; regions may then list ten
-times as many pairs.  Rounds end when one adds no link.
+candidates, which joins most groups.  Later ones look at texts of different
+groups only, so a region that has become one group costs nothing.  Where many
+texts of a region are still apart, they meet in one block, to which each text is
+sent once, not once for each pair.  Rounds end when one adds no link.
 
 Two texts with a similarity of 0.8 share three values in at least one of 20
-orders with a probability of 0.999999.  Every candidate is confirmed on the full
-shingle sets.
+orders with a probability of 0.999999, and their sketches rule them out with one
+of less than 0.00000001.  Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +40,14 @@ from reviewlake.session import checkpointed, saved
 
 ASCII_LOWER = bytes(range(256)).lower()
 VALUES, ORDERS, FIRST_DEPTH, LAST_DEPTH = 60, 20, 3, 8
-#: Pairs for each text that a region lists before it counts as crowded, in the first round and in later ones.
-PAIRS_EACH, MORE_PAIRS_EACH = 4, 40
+#: Pairs for each text that a region lists one by one; more of them meet in a block.
+PAIRS_EACH = 4
 #: The most texts that are compared with each other at once.
 COMPARED = 2000
 CLOSEST = 3
 CHUNK = 1 << 12
+#: The probability with which sketches may rule out a pair that is just similar enough.
+RULED_OUT = 1e-8
 
 _draw = np.random.default_rng(20)
 FACTORS = _draw.integers(0, 1 << 63, VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -62,30 +66,49 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     least = np.full(VALUES, np.iinfo(np.uint64).max)
     for at in range(0, len(hashes), CHUNK):
         least = np.minimum(least, (hashes[at:at + CHUNK, None] * FACTORS + OFFSETS).min(axis=0))
-    return (least >> np.uint64(16)).astype(">u4")
+    return (least >> np.uint64(16)).astype(">u2")
+
+
+def sketch(values: np.ndarray) -> np.ndarray:
+    """Four bits of every value, two values in a byte."""
+    bits = (values & 15).astype(np.uint8)
+    return bits[::2] << 4 | bits[1::2]
+
+
+def least_agreement(percent: int) -> int:
+    """In how many sketched values two texts agree at least if their similarity is ``percent`` %."""
+    p = percent / 100 + (1 - percent / 100) / 16
+    missed, k = (1 - p) ** VALUES, 0
+    while k < VALUES and missed <= RULED_OUT:
+        k += 1
+        missed += comb(VALUES, k) * p ** k * (1 - p) ** (VALUES - k)
+    return k
 
 
 def signatures(docs: DataFrame, words_each: int) -> DataFrame:
-    """(doc_id, text_id, n_shingles, node, signature) of every row.
+    """(doc_id, text_id, n_shingles, node, signature, sketch) of every row.
 
     node is a hash of the whole set, null without shingles: texts with the same
     set are one node.  doc_id and text_id find the text again.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sizes, nodes, prints = [], [], []
+            sizes, nodes, prints, sketches = [], [], [], []
             for text in b.column("text"):
                 found = shingles(text.as_py(), words_each)
                 hashes = np.sort(np.array([xxhash.xxh3_64_intdigest(s) for s in found], np.uint64))
                 sizes.append(len(found))
                 nodes.append(xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63) if found else None)
-                prints.append(signature(hashes).tobytes() if found else None)
+                values = signature(hashes)
+                prints.append(values.tobytes() if found else None)
+                sketches.append(sketch(values).tobytes() if found else None)
             yield pa.RecordBatch.from_arrays(
                 [b.column("doc_id"), b.column("text_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(prints, pa.binary())], names=["doc_id", "text_id", "n_shingles", "node", "signature"])
+                 pa.array(prints, pa.binary()), pa.array(sketches, pa.binary())],
+                names=["doc_id", "text_id", "n_shingles", "node", "signature", "sketch"])
 
     return _identified(docs).mapInArrow(
-        run, "doc_id long, text_id long, n_shingles long, node long, signature binary")
+        run, "doc_id long, text_id long, n_shingles long, node long, signature binary, sketch binary")
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -94,81 +117,156 @@ def _identified(docs: DataFrame) -> DataFrame:
 
 # -- candidates -------------------------------------------------------------------
 
-def region_pairs(prefixes: np.ndarray, orders: np.ndarray, groups: np.ndarray,
-                 pairs_each: int = PAIRS_EACH) -> Iterator[tuple]:
-    """(row, row, depth) of candidates among sorted prefixes; ``groups`` are the rows' groups so far."""
+def alike(sketches: np.ndarray, groups: np.ndarray, least: int) -> tuple:
+    """(row, row, agreement) of the pairs from different groups that agree in ``least`` values or more."""
+    found, step = [], max(1, (1 << 22) // sketches.size)
+    for at in range(0, len(groups), step):
+        agreement = (sketches[at:at + step, None] == sketches).sum(axis=2)
+        a, b = np.nonzero(np.triu((agreement >= least) & (groups[at:at + step, None] != groups), at + 1))
+        found.append((a + at, b, agreement[a, b]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def regions(prefixes: np.ndarray, orders: np.ndarray, groups: np.ndarray, sketches: np.ndarray,
+            least: int) -> Iterator[tuple]:
+    """(rows in the region, row, row, agreement) for each region of several groups among sorted prefixes."""
     shared = np.cumprod(prefixes[1:] == prefixes[:-1], axis=1).sum(axis=1) * (orders[1:] == orders[:-1])
     ends = np.flatnonzero(np.append(shared, 0) < FIRST_DEPTH) + 1
     starts = np.append(0, ends[:-1])
-    regions = [(s, e, FIRST_DEPTH) for s, e in zip(starts, ends) if e - s > 1]
-    while regions:
-        start, end, depth = regions.pop()
+    several = ends - starts > 1
+    left = [(s, e, FIRST_DEPTH) for s, e in zip(starts[several], ends[several])]
+    while left:
+        start, end, depth = left.pop()
         here, n = groups[start:end], end - start
-        _, members = np.unique(here, return_counts=True)
-        if len(members) == 1:
+        if (here == here[0]).all():
             continue
-        if n <= COMPARED and (n * n - (members * members).sum()) / 2 <= pairs_each * n:
-            a, b = np.nonzero(np.triu(here[:, None] != here))
-            yield start + a, start + b, np.full(len(a), depth)
+        if n <= COMPARED:
+            a, b, agreement = alike(sketches[start:end], here, least)
+            yield n, start + a, start + b, agreement
             continue
         side = np.flatnonzero(here[1:] != here[:-1]) + start
-        yield side, side + 1, shared[side]
+        agreement = (sketches[side] == sketches[side + 1]).sum(axis=1)
+        near = agreement >= least
+        yield n, side[near], side[near] + 1, agreement[near]
         if depth < LAST_DEPTH:
             cuts = [start, *(np.flatnonzero(shared[start:end - 1] == depth) + start + 1), end]
-            regions += [(s, e, depth + 1) for s, e in zip(cuts, cuts[1:]) if e - s > 1]
+            left += [(s, e, depth + 1) for s, e in zip(cuts, cuts[1:]) if e - s > 1]
 
 
-def candidates(nodes: DataFrame, pairs_each: int = PAIRS_EACH) -> DataFrame:
-    """(a, b, depth) for distinct pairs a < b of ``nodes`` (node, signature, group) that share a region."""
+def region_pairs(prefixes: np.ndarray, orders: np.ndarray, groups: np.ndarray,
+                 sketches: np.ndarray | None = None, least: int = 0) -> Iterator[tuple]:
+    """(row, row, agreement) of each row's closest candidates in its regions; prefixes serve for missing sketches."""
+    for n, a, b, agreement in regions(prefixes, orders, groups, prefixes if sketches is None else sketches, least):
+        if len(a) > CLOSEST * n:
+            ends = np.concatenate([a, b])
+            ranked = np.lexsort((-np.tile(agreement, 2), ends))
+            rank = np.arange(len(ranked)) - np.searchsorted(ends[ranked], ends[ranked])
+            top = np.unique(ranked[rank < CLOSEST] % len(a))
+            a, b, agreement = a[top], b[top], agreement[top]
+        yield a, b, agreement
+
+
+def region_blocks(prefixes: np.ndarray, orders: np.ndarray, groups: np.ndarray, sketches: np.ndarray,
+                  least: int, nodes: np.ndarray) -> Iterator[tuple]:
+    """(block, row, late) for texts to compare: in a block, those that are not late meet all others.
+
+    A few pairs are compared in a block for each text that has many candidates.
+    More pairs share one block, in which the largest group is late.
+    """
+    for n, a, b, _ in regions(prefixes, orders, groups, sketches, least):
+        if not len(a):
+            continue
+        if len(a) <= PAIRS_EACH * n:
+            first = a.min()
+            pairs = np.bincount(np.concatenate([a, b]) - first)
+            more = pairs[b - first] - pairs[a - first]
+            swap = (more > 0) | (more == 0) & (nodes[b] < nodes[a])
+            a, b = np.where(swap, b, a), np.where(swap, a, b)
+            yield np.tile(nodes[a], 2), np.concatenate([a, b]), np.repeat([False, True], len(a))
+        else:
+            rows = np.union1d(a, b)
+            kinds, kind, sizes = np.unique(groups[rows], return_inverse=True, return_counts=True)
+            yield np.full(len(rows), np.bitwise_xor.reduce(nodes[rows])), rows, kind == sizes.argmax()
+
+
+def in_orders(nodes: DataFrame, list_rows, schema: str) -> DataFrame:
+    """``list_rows`` over each part of the sorted orders of ``nodes`` (node, signature, sketch, group)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
         if not held:
             return
         table = pa.Table.from_batches(held)
-        prefixes = np.frombuffer(b"".join(table.column("prefix").to_pylist()), ">u4").reshape(-1, LAST_DEPTH)
+        prefixes = np.frombuffer(b"".join(table.column("prefix").to_pylist()), ">u2").reshape(-1, LAST_DEPTH)
+        packed = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, VALUES // 2)
         order, node, group = (table.column(c).to_numpy() for c in ("order", "node", "group"))
-        found = list(region_pairs(prefixes, order, group, pairs_each))
+        found = list(list_rows(prefixes, order, group, np.hstack([packed >> 4, packed & 15]), node))
         if found:
-            a, b, depth = map(np.concatenate, zip(*found))
-            yield pa.RecordBatch.from_pydict({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b]),
-                                              "depth": depth.astype(np.int32)})
+            yield pa.RecordBatch.from_pydict(dict(zip(names, map(np.concatenate, zip(*found)))))
 
-    step, width = 4 * VALUES // ORDERS, 4 * LAST_DEPTH
+    names = [column.split()[0] for column in schema.split(", ")]
+    step, width = 2 * VALUES // ORDERS, 2 * LAST_DEPTH
     ring = F.concat("signature", F.substring("signature", 1, width))
-    rows = nodes.select("node", "group", F.posexplode(F.array(
+    rows = nodes.select("node", "group", "sketch", F.posexplode(F.array(
         *(F.substring(ring, 1 + step * k, width) for k in range(ORDERS)))).alias("order", "prefix"))
-    return (rows.select("order", "prefix", "node", "group").repartitionByRange("order", "prefix")
-            .sortWithinPartitions("order", "prefix").mapInArrow(run, "a long, b long, depth int")
-            .groupBy("a", "b").agg(F.max("depth").alias("depth")))
+    return (rows.select("order", "prefix", "sketch", "node", "group")
+            .repartitionByRange("order", F.substring("prefix", 1, 2 * FIRST_DEPTH))
+            .sortWithinPartitions("order", "prefix").mapInArrow(run, schema))
+
+
+def closest(nodes: DataFrame, least: int) -> DataFrame:
+    """(block, node, group, late) for each text and the candidates that agree with it in most values."""
+    def pairs(prefixes, orders, groups, sketches, node):
+        for a, b, agreement in region_pairs(prefixes, orders, groups, sketches, least):
+            yield np.minimum(node[a], node[b]), np.maximum(node[a], node[b]), agreement
+
+    found = in_orders(nodes, pairs, "a long, b long, agreement long").distinct()
+    both = found.select("a", "b", "agreement", F.explode(F.array("a", "b")).alias("node"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("agreement"), F.xxhash64("a", "b")))
+    kept = both.withColumn("rank", rank).where(F.col("rank") <= CLOSEST).select("a", "b").distinct()
+    return kept.select(F.col("a").alias("block"), F.explode(F.array("a", "b")).alias("node")).distinct().select(
+        "block", "node", F.col("node").alias("group"), (F.col("block") != F.col("node")).alias("late"))
+
 
+def across(nodes: DataFrame, least: int) -> DataFrame:
+    """(block, node, group, late) for the candidates from different groups."""
+    def blocks(prefixes, orders, groups, sketches, node):
+        for block, row, late in region_blocks(prefixes, orders, groups, sketches, least, node):
+            yield block, node[row], groups[row], late
 
-def closest(pairs: DataFrame, n: int = CLOSEST) -> DataFrame:
-    """The pairs that are among the ``n`` with the longest common prefix for either text."""
-    both = pairs.select("a", "b", "depth", F.explode(F.array("a", "b")).alias("node"))
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("depth"), F.xxhash64("a", "b")))
-    return both.withColumn("rank", rank).where(F.col("rank") <= n).select("a", "b").distinct()
+    return in_orders(nodes, blocks, "block long, node long, group long, late boolean").distinct()
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """The pairs (src, dst) whose full shingle sets are similar enough; ``texts`` has node and text."""
+def confirmed(blocks: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Links (src, dst) that join all groups of a block with similar enough texts; ``texts`` has node and text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, own = None, set()
+        current = None
         for batch in batches:
             src, dst = [], []
-            for a, node, text in zip(*(batch.column(c) for c in ("a", "node", "text"))):
-                a, node, found = a.as_py(), node.as_py(), shingles(text.as_py(), words_each)
-                if a == node:
-                    first, own = a, found
-                elif a == first:
-                    both = len(own & found)
-                    if 100 * both >= percent * (len(own) + len(found) - both):
-                        src.append(a)
+            for block, node, group, late, text in zip(*(batch.column(c).to_pylist() for c in (
+                    "block", "node", "group", "late", "text"))):
+                if block != current:
+                    current, early, sizes, holders, joined = block, [], [], {}, {}
+                found = shingles(text, words_each)
+                held = np.frombuffer(b"".join(holders[s] for s in found if s in holders), np.int32)
+                both = np.bincount(held, minlength=len(early))
+                for k in np.flatnonzero(100 * both >= percent * (np.array(sizes, int) + len(found) - both)):
+                    ends = [early[k][1], group]
+                    for i in (0, 1):
+                        while ends[i] in joined:
+                            ends[i] = joined[ends[i]]
+                    if ends[0] != ends[1]:
+                        joined[ends[0]] = ends[1]
+                        src.append(early[k][0])
                         dst.append(node)
+                if not late:
+                    for s in found:
+                        holders.setdefault(s, array("i")).append(len(early))
+                    early.append((node, group))
+                    sizes.append(len(found))
             yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], names=["src", "dst"])
 
-    wanted = pairs.select("a", F.col("b").alias("node")).unionByName(pairs.select("a", F.col("a").alias("node")).distinct())
-    return (wanted.join(texts, "node").select("a", (F.col("a") != F.col("node")).alias("other"), "node", "text")
-            .repartition("a").sortWithinPartitions("a", "other", "node").mapInArrow(run, "src long, dst long").distinct())
+    return (blocks.join(texts, "node").select("block", "late", "node", "group", "text").repartition("block")
+            .sortWithinPartitions("block", "late", "node").mapInArrow(run, "src long, dst long").distinct())
 
 
 def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -184,25 +282,31 @@ def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def link_groups(docs: DataFrame, prints: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """(node, group) of all nodes that share a region with another one."""
+    """(node, group) of all nodes that have a candidate."""
+    least = least_agreement(percent)
     nodes = saved(prints.where("node IS NOT NULL").groupBy("node").agg(
-        F.first("signature").alias("signature"), F.min(F.struct("doc_id", "text_id")).alias("at")))
-    found = saved(candidates(nodes.select("node", "signature", F.col("node").alias("group"))))
-    near = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    nodes = saved(nodes.join(near, "node"))
-    known = _identified(docs).alias("d").join(nodes.alias("n"), F.col("d.text_id").eqNullSafe(F.col("n.at.text_id"))
-                                              & F.col("d.doc_id").eqNullSafe(F.col("n.at.doc_id")))
+        F.min(F.struct("doc_id", "text_id", "signature", "sketch")).alias("at")).select(
+        "node", "at.*", F.col("node").alias("group")))
+    fresh = saved(closest(nodes, least))
+    nodes = saved(nodes.join(fresh.select("node").distinct(), "node").drop("group"))
+    known = _identified(docs).alias("d").join(
+        nodes.select("node", "doc_id", "text_id").alias("n"),
+        F.col("d.text_id").eqNullSafe(F.col("n.text_id")) & F.col("d.doc_id").eqNullSafe(F.col("n.doc_id")))
     texts = saved(known.select("n.node", "d.text"))
-    groups, fresh, tested = nodes.select("node", F.col("node").alias("group")), saved(closest(found)), None
+    groups, tested = nodes.select("node", F.col("node").alias("group")), None
     while True:
         links = saved(confirmed(fresh, texts, words_each, percent))
         if not links.isEmpty():
             groups = merged(groups, links)
         elif tested is not None:
             return groups
-        tested = fresh if tested is None else tested.unionByName(fresh)
-        across = candidates(nodes.join(groups, "node"), MORE_PAIRS_EACH).select("a", "b")
-        fresh = saved(across.join(tested, ["a", "b"], "left_anti"))
+        met = saved(across(nodes.join(groups, "node"), least))
+        late = met.where("late")
+        if tested is not None:
+            late = saved(late.join(tested, ["block", "node"], "left_anti"))
+        fresh = met.where("NOT late").join(late.select("block").distinct(), "block", "left_semi").unionByName(late)
+        now = fresh.select("block", "node")
+        tested = now if tested is None else tested.unionByName(now)
 
 
 def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:

@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from reviewlake.llm.minhash import near_duplicates, region_pairs, shingles
+from reviewlake.llm.minhash import (VALUES, least_agreement, near_duplicates, region_blocks, region_pairs,
+                                    shingles)
 
 
 def by_comparing_all(rows, words_each, percent):
@@ -77,3 +78,33 @@ def test_crowded_region_lists_pairs_in_proportion():
     pairs = sum(len(a) for a, _, _ in region_pairs(prefixes, np.zeros(n, int), np.arange(n)))
     assert n - 1 <= pairs < 10 * n
     assert not list(region_pairs(prefixes, np.zeros(n, int), np.zeros(n, int)))
+
+
+def crowd(n, same):
+    """The sorted prefixes and sketches of n texts that share three values and, in the rest, ``same`` of all."""
+    draw = np.random.default_rng(2)
+    sketches = np.where(draw.random((n, VALUES)) < same, 0, draw.integers(0, 16, (n, VALUES)))
+    return np.ones((n, 8), np.uint16), sketches.astype(np.uint8)
+
+
+def test_texts_still_apart_meet_once_and_not_in_pairs():
+    n = 1000
+    prefixes, sketches = crowd(n, 0.9)
+    groups = np.arange(n) // 2
+    blocks = list(region_blocks(prefixes, np.zeros(n, int), groups, sketches, least_agreement(80), np.arange(n)))
+    assert sorted(np.concatenate([row for _, row, _ in blocks])) == list(range(n))
+
+
+def test_texts_that_share_only_a_phrase_are_no_candidates():
+    n = 1000
+    prefixes, sketches = crowd(n, 0.2)
+    found = region_blocks(prefixes, np.zeros(n, int), np.arange(n), sketches, least_agreement(80), np.arange(n))
+    assert sum(len(row) for _, row, _ in found) < n // 10
+
+
+def test_text_beside_a_group_is_sent_once():
+    n = 500
+    prefixes, sketches = crowd(n, 0.9)
+    groups = np.where(np.arange(n) == 250, 1, 0)
+    (block, row, late), = region_blocks(prefixes, np.zeros(n, int), groups, sketches, 0, np.arange(n))
+    assert set(block) == {250} and len(set(zip(block, row))) == n and set(row[~late]) == {250}
