@@ -1,10 +1,11 @@
 """An offline sentiment classifier trained on stored staging labels.
 
 It stands in for the remote model.  Features are hashed word tokens plus
-character 3- and 4-grams of the lower-cased comment, built with Spark SQL
-functions, so sub-word cues ('badly', 'hàng giả') count as they do for the
-keyword rule.  Features are binary (present or not), so a long comment does
-not drown its cue words.  Spark ML's multinomial logistic regression learns
+character 3- and 4-grams of the lower-cased comment, so sub-word cues ('badly',
+'hàng giả') count as they do for the keyword rule.  Features are binary (present
+or not), so a long comment does not drown its cue words.  A comment has some
+hundreds of them, so they are hashed where they stand in a whole batch of
+comments, without a string for each.  Spark ML's multinomial logistic regression learns
 the labels; each iteration is one distributed aggregation of gradients, and
 scoring is a map over rows.  A fitted pipeline
 is saved and loaded with Spark ML's own persistence.
@@ -12,9 +13,12 @@ is saved and loaded with Spark ML's own persistence.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,20 +29,80 @@ LABELS = list(LABEL_SCORES)
 NUM_FEATURES = 1 << 16
 #: Training rows of one task at most, on average.  Their features are kept in memory and take some 2 KB a row.
 ROWS_EACH = 50_000
+#: Comments hashed together; each character takes some 100 bytes meanwhile.
+ROWS_AT_ONCE = 256
 HELD_OUT_DIGITS = ("c", "d", "e", "f")
 
 
-def char_ngrams(text: Column, n: int) -> Column:
-    """Overlapping character n-grams, found in one linear regex pass."""
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
-    return F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{n}}}))"), 1)
-
-
-def comment_tokens(comment: Column) -> Column:
-    text = F.lower(F.coalesce(comment, F.lit("")))
-    words = F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 0)
-    return F.concat(F.transform(words, lambda w: F.concat(F.lit("w:"), w)),
-                    char_ngrams(text, 3), char_ngrams(text, 4))
+def murmur3(quads: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """MurmurHash3 of the strings of ``size`` bytes at ``at``; ``quads`` holds the four bytes from each place on."""
+    def mixed(k: np.ndarray) -> np.ndarray:
+        k = k * np.uint32(0xCC9E2D51)
+        return (k << 15 | k >> 17) * np.uint32(0x1B873593)
+
+    h, done = np.full(len(at), 42, np.uint32), 0
+    longer = np.flatnonzero(size >= 4)
+    while len(longer):
+        k = h[longer] ^ mixed(quads[at[longer] + done])
+        h[longer] = (k << 13 | k >> 19) * np.uint32(5) + np.uint32(0xE6546B64)
+        done += 4
+        longer = longer[size[longer] >= done + 4]
+    rest = size & 3
+    h ^= mixed(quads[at + size - rest] & np.array([0, 0xFF, 0xFFFF, 0xFFFFFF], np.uint32)[rest]) ^ size.astype(np.uint32)
+    h = (h ^ h >> 16) * np.uint32(0x85EBCA6B)
+    h = (h ^ h >> 13) * np.uint32(0xC2B2AE35)
+    return h ^ h >> 16
+
+
+def token_hashes(strings: pa.Array, ngrams: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """(row, hash) of the character n-grams of these lengths; without lengths, of the words that ``marked_words`` marks."""
+    binary = strings.cast(pa.large_binary())
+    ends = np.frombuffer(binary.buffers()[1], np.int64)[binary.offset:binary.offset + len(binary) + 1]
+    data = np.frombuffer(binary.buffers()[2], np.uint8)[ends[0]:ends[-1]]
+    ends = ends - ends[0]
+    four = np.append(data, np.zeros(4, np.uint8)).astype(np.uint32)
+    quads = four[:-3] | four[1:-2] << 8 | four[2:-1] << 16 | four[3:] << 24
+    if ngrams:
+        edges = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        start, end = (np.concatenate(e) for e in zip(*((edges[:-n], edges[n:]) for n in ngrams)))
+    else:
+        spaces = np.flatnonzero(data == ord(" "))
+        start, end = spaces[:-1] + 1, spaces[1:]
+        start, end = start[end - start > 2], end[end - start > 2]
+    row = np.searchsorted(ends, start, "right") - 1
+    inside = end <= ends[row + 1]
+    return row[inside], murmur3(quads, start[inside], (end - start)[inside])
+
+
+def marked_words(padded: Column) -> Column:
+    """``w:`` and each word of a text that starts and ends with a space, with a space before it; a bare ``w:`` ends it."""
+    return F.regexp_replace(padded, r"[^\p{L}\p{N}]+", " w:")
+
+
+@F.arrow_udf(VectorUDT())
+def hashed_tokens(padded: pa.Array, words: pa.Array) -> pa.Array:
+    """Which of NUM_FEATURES hashes occur among the 3- and 4-grams and the words of each text."""
+    sizes, indices = [np.zeros(1, np.int32)], []
+    for at in range(0, len(padded), ROWS_AT_ONCE):
+        texts = padded.slice(at, ROWS_AT_ONCE)
+        found = zip(token_hashes(texts, (3, 4)), token_hashes(words.slice(at, ROWS_AT_ONCE)))
+        row, value = map(np.concatenate, found)
+        keys = np.sort(row * NUM_FEATURES + value % NUM_FEATURES)
+        distinct = keys[np.diff(keys, prepend=-1) > 0]
+        sizes.append(np.bincount(distinct // NUM_FEATURES, minlength=len(texts)))
+        indices.append((distinct % NUM_FEATURES).astype(np.int32))
+    ends = pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32))
+    held = np.concatenate([np.zeros(0, np.int32), *indices])
+    # The fields of a sparse vector, whose type is 0.
+    return pa.StructArray.from_arrays(
+        [pa.array(np.zeros(len(padded), np.int8)), pa.array(np.full(len(padded), NUM_FEATURES, np.int32)),
+         pa.ListArray.from_arrays(ends, pa.array(held)), pa.ListArray.from_arrays(ends, pa.array(np.ones(len(held))))],
+        names=["type", "size", "indices", "values"])
+
+
+def comment_features(comment: Column) -> Column:
+    padded = F.concat(F.lit(" "), F.lower(F.coalesce(comment, F.lit(""))), F.lit(" "))
+    return hashed_tokens(padded, marked_words(padded))
 
 
 def labelled_rows(staged: DataFrame) -> DataFrame:
@@ -53,8 +117,8 @@ def split_held_out(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(~held), rows.where(held)
 
 
-def _with_tokens(df: DataFrame) -> DataFrame:
-    return df.withColumn("_tokens", comment_tokens(F.col("comment")))
+def _with_features(df: DataFrame) -> DataFrame:
+    return df.withColumn("_features", comment_features(F.col("comment")))
 
 
 def dealt_out(rows: DataFrame, rows_each: int = ROWS_EACH) -> DataFrame:
@@ -70,20 +134,20 @@ def dealt_out(rows: DataFrame, rows_each: int = ROWS_EACH) -> DataFrame:
 def train(rows: DataFrame, max_iter: int = 15, reg: float = 1e-5) -> PipelineModel:
     """Fit on all ``rows``."""
     indexer = StringIndexer(inputCol="sentiment_label", outputCol="_y", stringOrderType="alphabetAsc")
-    tf = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=NUM_FEATURES, binary=True)
     lr = LogisticRegression(featuresCol="_features", labelCol="_y", predictionCol="_pred",
                             family="multinomial", maxIter=max_iter, regParam=reg,
                             standardization=False,
-                            rawPredictionCol="_raw", probabilityCol="_prob")
-    return Pipeline(stages=[indexer, tf, lr]).fit(_with_tokens(dealt_out(rows)))
+                            # Only the label is used: without these columns a comment is scored once, not once for each.
+                            rawPredictionCol="", probabilityCol="")
+    return Pipeline(stages=[indexer, lr]).fit(_with_features(dealt_out(rows)))
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``predicted_label`` (never null) to ``df``; other columns stay."""
     indexer, scorer = model.stages[0], PipelineModel(stages=model.stages[1:])
     to_label = IndexToString(inputCol="_pred", outputCol="predicted_label", labels=indexer.labels)
-    out = to_label.transform(scorer.transform(_with_tokens(df)))
-    return out.drop("_tokens", "_features", "_raw", "_prob", "_pred")
+    out = to_label.transform(scorer.transform(_with_features(df)))
+    return out.drop("_features", "_pred")
 
 
 def quality_report(predictions: DataFrame) -> DataFrame:

@@ -179,3 +179,27 @@ def test_training_rows_are_dealt_out_by_their_number(spark):
     rows = spark.range(500).selectExpr("concat('good ', id) AS comment", "'positive' AS sentiment_label").coalesce(1)
     tasks = classifier.dealt_out(rows, rows_each=10).rdd.glom().map(len).collect()
     assert sum(tasks) == 500 and len(tasks) >= 50 and max(tasks) <= 20
+
+
+def test_comment_features_are_the_hashed_words_and_ngrams(spark):
+    """Hashing a batch of comments at once finds what hashing each token as a string does."""
+    from pyspark.ml.feature import HashingTF
+
+    from reviewlake.operators import classifier
+
+    # Made-up comments for the test.
+    comments = ["Hàng GIẢ, hàng giả!!", "ok", "", None, "...", "\t đẹp\n quá  w: 5*", "x" * 70 + " bad", "好评 很好", "end "] * 40
+    tokens = []
+    for text in ((c or "").lower() for c in comments):
+        padded = f" {text} "
+        words = "".join(c if c.isalnum() else " " for c in text).split()
+        tokens.append([f"w:{w}" for w in words] + [padded[k:k + n] for n in (3, 4) for k in range(len(padded) - n + 1)])
+    rows = spark.createDataFrame(list(zip(range(len(comments)), comments, tokens)), "id int, comment string, tokens array<string>")
+    expected = HashingTF(inputCol="tokens", outputCol="expected", numFeatures=classifier.NUM_FEATURES, binary=True)
+    got = expected.transform(rows).coalesce(1).select(
+        "id", "expected", classifier.comment_features(F.col("comment")).alias("features")).collect()
+    assert len(got) == len(comments)
+    assert all(r.features == r.expected for r in got)
+    one = spark.createDataFrame([("đẹp 😍",), ("😍",), ("",)], "comment string").select(
+        classifier.comment_features(F.col("comment")).alias("features")).collect()
+    assert [len(r.features.indices) for r in one] == [1 + 5 + 4, 1, 0]
