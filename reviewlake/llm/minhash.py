@@ -32,7 +32,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.operators.graph import connected_components
@@ -46,6 +46,8 @@ PAIRS_EACH = 4
 COMPARED = 2000
 CLOSEST = 3
 CHUNK = 1 << 12
+#: Bits in one of Spark's bitmaps.
+MAP_BITS = 8 * 4096
 #: The probability with which sketches may rule out a pair that is just similar enough.
 RULED_OUT = 1e-8
 
@@ -115,6 +117,26 @@ def _identified(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text")
 
 
+def _bit(text_id: Column, maps: int) -> tuple[Column, Column]:
+    """(map, bit in it) that stand for a text."""
+    place = F.pmod(text_id, F.lit(maps * MAP_BITS))
+    return F.floor(place / MAP_BITS), (place % MAP_BITS).cast("int")
+
+
+def likely_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(doc_id, text_id, text) of all texts of ``nodes`` (doc_id, text_id) and of some 3 % of the others.
+
+    Few texts have candidates, so most others are left out before texts are
+    moved.  Bitmaps of four bytes for each wanted text tell them apart.
+    """
+    maps = 1 + nodes.count() * 32 // MAP_BITS
+    at, bit = _bit(F.col("text_id"), maps)
+    marks = nodes.select(at.alias("map"), bit.cast("long").alias("bit")).groupBy("map").agg(
+        F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return _identified(docs).join(F.broadcast(marks), (at == F.col("map")) & (F.getbit(byte, bit % 8) == 1), "left_semi")
+
+
 # -- candidates -------------------------------------------------------------------
 
 def alike(sketches: np.ndarray, groups: np.ndarray, least: int) -> tuple:
@@ -289,7 +311,7 @@ def link_groups(docs: DataFrame, prints: DataFrame, words_each: int, percent: in
         "node", "at.*", F.col("node").alias("group")))
     fresh = saved(closest(nodes, least))
     nodes = saved(nodes.join(fresh.select("node").distinct(), "node").drop("group"))
-    known = _identified(docs).alias("d").join(
+    known = likely_texts(docs, nodes).alias("d").join(
         nodes.select("node", "doc_id", "text_id").alias("n"),
         F.col("d.text_id").eqNullSafe(F.col("n.text_id")) & F.col("d.doc_id").eqNullSafe(F.col("n.doc_id")))
     texts = saved(known.select("n.node", "d.text"))

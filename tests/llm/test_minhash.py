@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from reviewlake.llm.minhash import (VALUES, least_agreement, near_duplicates, region_blocks, region_pairs,
+from reviewlake.llm.minhash import (VALUES, least_agreement, likely_texts, near_duplicates, region_blocks, region_pairs,
                                     shingles)
 
 
@@ -108,3 +108,15 @@ def test_text_beside_a_group_is_sent_once():
     groups = np.where(np.arange(n) == 250, 1, 0)
     (block, row, late), = region_blocks(prefixes, np.zeros(n, int), groups, sketches, 0, np.arange(n))
     assert set(block) == {250} and len(set(zip(block, row))) == n and set(row[~late]) == {250}
+
+
+def test_texts_without_candidates_stay_where_they_are(spark):
+    """All wanted texts are found, also repeated and null ids; nearly all others are left out before the join."""
+    docs = spark.range(5000).selectExpr("nullif(id, 7) AS doc_id", "concat('text ', id) AS text")
+    ids = docs.selectExpr("doc_id", "xxhash64(text) AS text_id")
+    wanted = ids.where("doc_id % 50 = 0 OR doc_id IS NULL")
+    got = likely_texts(docs.unionByName(docs.limit(1)), wanted)
+    assert got.columns == ["doc_id", "text_id", "text"]
+    assert wanted.exceptAll(got.select("doc_id", "text_id")).isEmpty()
+    assert 102 <= got.count() < 700
+    assert likely_texts(docs, wanted.limit(0)).isEmpty()
