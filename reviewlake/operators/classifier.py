@@ -35,20 +35,26 @@ HELD_OUT_DIGITS = ("c", "d", "e", "f")
 
 
 def murmur3(quads: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """MurmurHash3 of the strings of ``size`` bytes at ``at``; ``quads`` holds the four bytes from each place on."""
+    """MurmurHash3 of the strings of ``size`` bytes at ``at``; ``quads`` holds the four bytes from each place on.
+
+    A string that starts inside a character has ``?`` there.
+    """
     def mixed(k: np.ndarray) -> np.ndarray:
         k = k * np.uint32(0xCC9E2D51)
         return (k << 15 | k >> 17) * np.uint32(0x1B873593)
 
+    first = quads[at]
+    first = np.where(first & 0xC0 == 0x80, first & 0xFFFFFF00 | ord("?"), first)
     h, done = np.full(len(at), 42, np.uint32), 0
     longer = np.flatnonzero(size >= 4)
     while len(longer):
-        k = h[longer] ^ mixed(quads[at[longer] + done])
+        k = h[longer] ^ mixed(quads[at[longer] + done] if done else first[longer])
         h[longer] = (k << 13 | k >> 19) * np.uint32(5) + np.uint32(0xE6546B64)
         done += 4
         longer = longer[size[longer] >= done + 4]
     rest = size & 3
-    h ^= mixed(quads[at + size - rest] & np.array([0, 0xFF, 0xFFFF, 0xFFFFFF], np.uint32)[rest]) ^ size.astype(np.uint32)
+    last = np.where(size < 4, first, quads[at + size - rest])
+    h ^= mixed(last & np.array([0, 0xFF, 0xFFFF, 0xFFFFFF], np.uint32)[rest]) ^ size.astype(np.uint32)
     h = (h ^ h >> 16) * np.uint32(0x85EBCA6B)
     h = (h ^ h >> 13) * np.uint32(0xC2B2AE35)
     return h ^ h >> 16
@@ -65,6 +71,9 @@ def token_hashes(strings: pa.Array, ngrams: tuple[int, ...] = ()) -> tuple[np.nd
     if ngrams:
         edges = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         start, end = (np.concatenate(e) for e in zip(*((edges[:-n], edges[n:]) for n in ngrams)))
+        # Characters such as emojis have two halves, and an n-gram starts at each.
+        halved = data[start] >= 0xF0
+        start, end = np.append(start, start[halved] + 3), np.append(end, end[halved])
     else:
         spaces = np.flatnonzero(data == ord(" "))
         start, end = spaces[:-1] + 1, spaces[1:]

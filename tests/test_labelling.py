@@ -200,6 +200,6 @@ def test_comment_features_are_the_hashed_words_and_ngrams(spark):
         "id", "expected", classifier.comment_features(F.col("comment")).alias("features")).collect()
     assert len(got) == len(comments)
     assert all(r.features == r.expected for r in got)
-    one = spark.createDataFrame([("đẹp 😍",), ("😍",), ("",)], "comment string").select(
+    one = spark.createDataFrame([("đẹp 😍",), ("😍",), ("",), ("😍 ok",)], "comment string").select(
         classifier.comment_features(F.col("comment")).alias("features")).collect()
-    assert [len(r.features.indices) for r in one] == [1 + 5 + 4, 1, 0]
+    assert [len(r.features.indices) for r in one] == [1 + 5 + 4, 1, 0, 1 + 4 + 3 + 2]
